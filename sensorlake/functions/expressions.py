@@ -125,7 +125,7 @@ def parse_timestamp_text(text: str | Column) -> Column:
     zone_ok = (zone == "") | (zone == "Z") | (
         (F.substring(zone, 2, 2).cast("int") <= 18) & (F.substring(zone, 5, 2).cast("int") < 60)
     )
-    utc = F.timestampadd("MINUTE", -zone_minutes, wall)
+    utc = wall - F.make_dt_interval(F.lit(0), F.lit(0), zone_minutes)
     return F.when(matched & zone_ok, utc)
 
 
