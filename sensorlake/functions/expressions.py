@@ -91,10 +91,10 @@ def iso_text(local_ts: str | Column, utc_ts: str | Column) -> Column:
 
 # Text timestamp: date, space or T, time, optional 1-6 digit fraction, optional Z or +-HH:MM.
 TIMESTAMP_TEXT_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 )
 # Decimal number text: optional sign, digits with optional fraction, optional exponent.
-DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_timestamp_text(text: str | Column) -> Column:
@@ -111,7 +111,8 @@ def parse_timestamp_text(text: str | Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(t, pat, i)
 
-    matched = t.rlike(pat)
+    # Seconds of 60 would roll over into the next minute; they are not a real time.
+    matched = t.rlike(pat) & (part(6).cast("int") < 60)
     frac = F.when(part(7) == "", F.lit("0")).otherwise(F.concat(F.lit("0"), part(7)))
     seconds = (part(6).cast("int").cast("decimal(16,6)") + frac.cast("decimal(16,6)")).cast("decimal(16,6)")
     wall = F.try_make_timestamp_ntz(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import coverage, quality
+from sensorlake.plans import ingestion
 from sensorlake.schema import FILE_NAME
 from sensorlake.sources.tables import read_readings, read_table
 
@@ -81,29 +82,7 @@ SELECT file_name,
 FROM readings GROUP BY file_name
 """
 
-_TS_RE = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-
-LINE_TYPE_CHECK_SQL = f"""
-WITH p AS (
-  SELECT trim("timestamp", ' ') AS t FROM reading_lines
-), q AS (
-  SELECT t, regexp_matches(t, '{_TS_RE}') AS ok,
-    try_cast(regexp_extract(t, '{_TS_RE}', 1) || '-' || regexp_extract(t, '{_TS_RE}', 2) || '-'
-      || regexp_extract(t, '{_TS_RE}', 3) AS DATE) AS d,
-    try_cast(regexp_extract(t, '{_TS_RE}', 4) AS INT) AS hh,
-    try_cast(regexp_extract(t, '{_TS_RE}', 5) AS INT) AS mi,
-    try_cast(regexp_extract(t, '{_TS_RE}', 6) AS INT) AS ss,
-    regexp_extract(t, '{_TS_RE}', 8) AS z
-  FROM p
-)
-SELECT count(*) AS total_records, count(*) AS invalid_value_type,
-  count(*) FILTER (WHERE NOT (coalesce(ok, false) AND d IS NOT NULL
-      AND strftime(d, '%Y-%m-%d') = substr(t, 1, 10)
-      AND hh < 24 AND mi < 60 AND ss < 60
-      AND (z = '' OR z = 'Z' OR (CAST(substr(z, 2, 2) AS INT) <= 18 AND CAST(substr(z, 5, 2) AS INT) < 60))))
-    AS invalid_timestamps
-FROM q
-"""
+LINE_TYPE_CHECK_SQL = ingestion.LINE_TYPE_CHECK_SQL
 
 RANGE_CHECK_SQL = """
 SELECT reading_type,

@@ -101,9 +101,14 @@ def stage_counts(df: DataFrame, z_threshold: float = Z_THRESHOLD) -> DataFrame:
 
 # DuckDB SQL of the processed readings over a view `readings`; tests compare the
 # transform with it. Windows here run over whole series, which is fine at test sizes.
-PROCESSED_READINGS_SQL = """
+def processed_sql(source: str) -> str:
+    """DuckDB SQL of the processed form of the readings in relation ``source``."""
+    return PROCESSED_TEMPLATE.replace("{source}", source)
+
+
+PROCESSED_TEMPLATE = """
 WITH base AS (
-  SELECT DISTINCT sensor_id, "timestamp", reading_type, value, battery_level FROM readings
+  SELECT DISTINCT sensor_id, "timestamp", reading_type, value, battery_level FROM {source}
 ), complete AS (
   SELECT * FROM base
   WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL AND reading_type IS NOT NULL
@@ -154,3 +159,5 @@ SELECT loc.*,
   CASE WHEN s4 = 0 THEN 0 ELSE (rolling_7 - m4) / s4 END AS rolling_7_scaled
 FROM loc, st
 """
+
+PROCESSED_READINGS_SQL = processed_sql("readings")
