@@ -33,6 +33,15 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def sort_series(df: DataFrame, key: Sequence[str] = SERIES_KEY, order: Sequence[str] = SERIES_ORDER) -> DataFrame:
+    """Rows ordered by series key, then time (and value, battery level to break ties).
+
+    ``orderBy`` is a range-partitioned sort: Spark samples the keys, so a busy series is
+    spread over several partitions rather than one task.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in list(key) + list(order)])
+
+
 def add_date(df: DataFrame, ts: str = TIMESTAMP, output: str = "date") -> DataFrame:
     """Calendar date of a TIMESTAMP_NTZ column, as written (no zone change)."""
     return df.withColumn(output, F.to_date(ts))

@@ -45,6 +45,11 @@ def transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.transform_readings(read_readings(spark, data_dir))
 
 
+def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings in series order: sensor, type, time (a range-partitioned global sort)."""
+    return series.sort_series(_complete_distinct(spark, data_dir))
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept and removed at each cleaning stage of the transform."""
     return transform.stage_counts(read_readings(spark, data_dir))
@@ -87,6 +92,13 @@ SELECT *, avg(calibrated_value) OVER (PARTITION BY sensor_id, reading_type ORDER
 FROM c
 """
 
+SORTED_SERIES_SQL = """
+SELECT * FROM (SELECT DISTINCT sensor_id, "timestamp", reading_type, value, battery_level FROM readings)
+WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL AND reading_type IS NOT NULL
+  AND value IS NOT NULL AND NOT isnan(value) AND battery_level IS NOT NULL AND NOT isnan(battery_level)
+ORDER BY sensor_id, reading_type, "timestamp", value, battery_level
+"""
+
 LOCAL_TIME_SQL = """
 SELECT sensor_id, "timestamp", reading_type, value, battery_level, CAST("timestamp" AS DATE) AS date,
   "timestamp" + INTERVAL 330 MINUTE AS local_timestamp,
