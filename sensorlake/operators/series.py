@@ -42,6 +42,18 @@ def sort_series(df: DataFrame, key: Sequence[str] = SERIES_KEY, order: Sequence[
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in list(key) + list(order)])
 
 
+def _surrogates(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Non-null stand-ins for possibly-null key columns: (value or a default, is-null flag)."""
+    defaults = {"string": F.lit(""), "date": F.lit("0001-01-01").cast("date"), "int": F.lit(0)}
+    out: dict[str, Column] = {}
+    for i, c in enumerate(columns):
+        kind = df.schema[c].dataType.simpleString()
+        out[f"_k{i}"] = F.coalesce(F.col(c), defaults.get(kind, F.lit(0).cast(df.schema[c].dataType)))
+        out[f"_z{i}"] = F.col(c).isNull()
+    # Pair them as (value, flag) per key, keys in order.
+    return {k: out[k] for i in range(len(columns)) for k in (f"_k{i}", f"_z{i}")}
+
+
 def add_date(df: DataFrame, ts: str = TIMESTAMP, output: str = "date") -> DataFrame:
     """Calendar date of a TIMESTAMP_NTZ column, as written (no zone change)."""
     return df.withColumn(output, F.to_date(ts))
@@ -97,8 +109,13 @@ def add_series_windows(
     """
     prev = rows - 1
     date_c, slot_c = _chunk_columns(ts, chunk_seconds)
-    part = list(key) + ["_date", "_slot"]
     d = df.withColumn("_date", date_c).withColumn("_slot", slot_c)
+    # Partition and join on non-null surrogates (value and is-null flag per key), so the
+    # join below reuses the window's partitioning instead of shuffling the rows again.
+    surrogates = _surrogates(d, list(key) + ["_date", "_slot"])
+    d = d.withColumns(surrogates)
+    part = list(surrogates)
+    series_part = part[: 2 * len(key)]
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     whole = Window.partitionBy(*part)
     v = F.col(value)
@@ -122,9 +139,10 @@ def add_series_windows(
     )
     # Values just before each chunk: the tails of the previous `prev` chunks, in order.
     # Every chunk has at least one row, so `prev` chunks always hold enough values.
-    ws = Window.partitionBy(*key).orderBy("_date", "_slot").rowsBetween(-prev, -1) if prev else None
-    if ws is not None:
-        earlier = F.sort_array(F.collect_list(F.struct("_date", "_slot", "_tail")).over(ws))
+    chunk_order = [c for c in part if c not in series_part]
+    if prev:
+        ws = Window.partitionBy(*series_part).orderBy(*chunk_order).rowsBetween(-prev, -1)
+        earlier = F.sort_array(F.collect_list(F.struct(*chunk_order, "_tail")).over(ws))
         carry = F.flatten(F.transform(earlier, lambda c: F.transform(c["_tail"], lambda t: t["v"])))
         chunks = chunks.withColumn("_all", carry).withColumn(
             "_carry", F.slice("_all", F.greatest(F.size("_all") - F.lit(prev) + 1, F.lit(1)), prev)
@@ -132,10 +150,10 @@ def add_series_windows(
     else:
         chunks = chunks.withColumn("_carry", F.array().cast("array<double>"))
     if daily_output:
-        wd = Window.partitionBy(*key, "_date")
+        wd = Window.partitionBy(*series_part, *chunk_order[:2])
         chunks = chunks.withColumn("_daily", F.try_divide(F.sum("_csum").over(wd), F.sum("_ccnt").over(wd)))
-    keep = part + ["_carry"] + (["_daily"] if daily_output else [])
-    joined = _null_safe_join(d, chunks.select(*keep), part)
+    keep = ["_carry"] + (["_daily"] if daily_output else [])
+    joined = d.join(chunks.select(*part, *keep), part, "left")
 
     need = F.greatest(F.lit(prev) - (F.col("_rn") - 1), F.lit(0))
     k = F.least(need, F.size("_carry"))
@@ -182,7 +200,10 @@ def add_rolling_days(
         F.lit(True).alias("_ghost"),
     )
     both = base.withColumn("_ghost", F.lit(False)).unionByName(ghosts, allowMissingColumns=True)
-    w = Window.partitionBy(*keys, "_date").orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, 0)
+    surrogates = _surrogates(base, keys + ["_date"])
+    part = list(surrogates)
+    both = both.withColumns(surrogates)
+    w = Window.partitionBy(*part).orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, 0)
     real_v = F.when(~F.col("_ghost"), v)
     ghost_v = F.when(F.col("_ghost"), v)
     rows = (
@@ -192,17 +213,16 @@ def add_rolling_days(
         .withColumn("_gcnt", F.count(ghost_v).over(w))
         .where(~F.col("_ghost"))
     )
-    daily = base.groupBy(*keys, "_date").agg(F.sum(v).alias("_dsum"), F.count(v).alias("_dcnt"))
-    wd = Window.partitionBy(*keys).orderBy(F.unix_date("_date"))
+    daily = base.withColumns(surrogates).groupBy(*part).agg(F.sum(v).alias("_dsum"), F.count(v).alias("_dcnt"))
+    wd = Window.partitionBy(*part[:-2]).orderBy(F.unix_date(part[-2]))
     daily = daily.select(
-        *keys,
-        "_date",
+        *part,
         F.sum("_dsum").over(wd.rangeBetween(-(days - 1), -1)).alias("_bsum"),
         F.sum("_dcnt").over(wd.rangeBetween(-(days - 1), -1)).alias("_bcnt"),
         F.sum("_dsum").over(wd.rangeBetween(-days, -days)).alias("_tsum"),
         F.sum("_dcnt").over(wd.rangeBetween(-days, -days)).alias("_tcnt"),
     )
-    joined = _null_safe_join(rows, daily, keys + ["_date"])
+    joined = rows.join(daily, part, "left")
 
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0))
