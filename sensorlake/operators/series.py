@@ -92,7 +92,7 @@ def add_series_windows(
     rolling_output: str = "rolling_7",
     daily_output: str | None = "daily_avg",
     date_output: str | None = "date",
-    chunk_seconds: int = 3600,
+    chunk_seconds: int = 21600,
 ) -> DataFrame:
     """Add the rolling mean of the last ``rows`` rows of each series, and the daily mean.
 

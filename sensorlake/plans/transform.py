@@ -38,7 +38,7 @@ def enrich_readings(
     rolling_rows: int = ROLLING_ROWS,
     input_timezone: str = INPUT_TIMEZONE,
     local_timezone: str = LOCAL_TIMEZONE,
-    chunk_seconds: int = 3600,
+    chunk_seconds: int = 21600,
 ) -> DataFrame:
     """Calibrated, windowed, flagged and localized rows: the first 11 processed columns."""
     cal = calibrate(df, calibration)
@@ -60,7 +60,7 @@ def transform_readings(
     rolling_rows: int = ROLLING_ROWS,
     input_timezone: str = INPUT_TIMEZONE,
     local_timezone: str = LOCAL_TIMEZONE,
-    chunk_seconds: int = 3600,
+    chunk_seconds: int = 21600,
     scaler_path: str | None = None,
 ) -> DataFrame:
     """The 15-column processed readings. Stores the fitted scaler at ``scaler_path``
