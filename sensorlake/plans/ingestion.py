@@ -115,3 +115,12 @@ SELECT count(*) AS total_records, count(*) AS invalid_value_type,
 SINCE_MARK_SQL = """
 SELECT * FROM readings WHERE "timestamp" > (SELECT mark_ts FROM ingest_marks WHERE stream = 'readings')
 """
+
+SCHEMA_DRIFT_SQL = """
+WITH e AS (SELECT ['sensor_id', 'timestamp', 'reading_type', 'value', 'battery_level'] AS want),
+d AS (SELECT file_name, file_format,
+        list_filter(e.want, lambda x: NOT list_contains(columns, x)) AS missing_columns,
+        list_filter(columns, lambda x, i: NOT list_contains(e.want, x) AND list_position(columns, x) = i) AS extra_columns
+      FROM delivery_files, e)
+SELECT * FROM d WHERE len(missing_columns) > 0 OR len(extra_columns) > 0
+"""

@@ -62,3 +62,40 @@ def test_scaler_round_trip(spark, tmp_out):
     out = scaling.apply_scaler(later, scaling.load_scaler(spark, path)).collect()
     assert sorted(r.value_scaled for r in out) == [0.0, 3.0]
     assert math.isclose(out[0].battery_level_scaled, 0.0)
+
+
+def _rank_gap(values, pick):
+    """Distance between the rank of ``pick`` and ``target`` rank, best case over ties."""
+    s = sorted(values)
+    lo = sum(1 for v in s if v < pick)
+    hi = sum(1 for v in s if v <= pick) - 1
+    return lo, hi
+
+
+def test_approximate_median_fill_is_a_present_value_near_the_middle(spark):
+    rnd = random.Random(11)
+    vals = [rnd.gauss(0, 1) for _ in range(20000)]
+    df = _frame(spark, vals + [None, NAN])
+    out = scaling.impute_median(df, approximate=True).collect()
+    fills = {r.value for r in out[-2:]}
+    assert len(fills) == 1
+    fill = fills.pop()
+    assert fill in set(vals)
+    lo, hi = _rank_gap(vals, fill)
+    n = len(vals)
+    assert lo - 0.001 * n <= n / 2 <= hi + 0.001 * n
+
+
+def test_approximate_quartiles_within_tolerance(spark):
+    from sensorlake.operators import profile
+
+    rnd = random.Random(12)
+    vals = [float(rnd.randint(0, 1000)) for _ in range(20000)]
+    df = _frame(spark, vals)
+    d = {r.column_name: r for r in profile.describe(df.select("value", "battery_level"), approximate=True).collect()}
+    n = len(vals)
+    qs = [d["value"].p25, d["value"].p50, d["value"].p75]
+    assert qs == sorted(qs)
+    for q, x in zip((0.25, 0.5, 0.75), qs):
+        lo, hi = _rank_gap(vals, x)
+        assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
