@@ -56,6 +56,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def version_name() -> str:
+    """A sortable, unique folder name for one version of a dataset (UTC time, then a tag)."""
+    import datetime as dt
+
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest ``version=<name>`` folder under ``root`` (by name), or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    versions = sorted(n for n in names if n.startswith("version="))
+    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
+
+
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     path = f"{checkpoint_root(spark)}/sensorlake/{label}-{uuid.uuid4().hex[:12]}"
@@ -72,5 +91,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, label)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.parquet(f"{path}/data")
+    return spark.read.schema(df.schema).parquet(f"{path}/data")

@@ -1,8 +1,8 @@
 """Loading by timestamp checkpoint: rows measured after a stored mark, then a new mark.
 
-The new mark is computed from the rows as written and stored only after the write has
-finished, so a failure in between leaves the old mark and a rerun loads the same rows
-into the same batch folder again. Rows measured at or before the mark but delivered
+The new mark is computed from the rows as written and stored, as a new version of the
+marks table, only after the write has finished; a failure in between leaves the old
+mark current. Rows measured at or before the mark but delivered
 later are not loaded; file-based ingestion covers them.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.schema import TIMESTAMP
+from sensorlake.session import latest_version, version_name
 
 
 @dataclass
@@ -45,12 +46,22 @@ def load_since_mark(
         batch = batch.where(F.col(ts) > F.lit(old).cast("timestamp_ntz"))
     batch_id = (old.strftime("%Y%m%dT%H%M%S%f") if old else "start")
     path = f"{raw_path}/after={batch_id}"
-    batch.write.mode("overwrite").parquet(path)
+    # A folder left by a run that stopped before storing its mark makes this write fail
+    # rather than load the rows twice; the old mark is still the stored one.
+    batch.write.parquet(path)
     loaded = spark.read.schema(rows.schema).parquet(path)
     newest = loaded.agg(F.max(ts)).first()[0]
     new = newest if newest is not None else old
     updated = marks.where(F.col("stream") != stream).unionByName(
         spark.createDataFrame([(stream, new)], "stream string, mark_ts timestamp_ntz")
     )
-    updated.coalesce(1).write.mode("overwrite").parquet(marks_path)
+    updated.coalesce(1).write.parquet(f"{marks_path.rstrip('/')}/version={version_name()}")
     return MarkRun(loaded, old, new)
+
+
+def read_marks(spark, marks_path: str) -> DataFrame:
+    """The newest stored marks table under ``marks_path``."""
+    current = latest_version(spark, marks_path)
+    if current is None:
+        raise FileNotFoundError(f"no marks stored under {marks_path}")
+    return spark.read.parquet(current)

@@ -49,7 +49,7 @@ def test_incremental_runs(spark, tmp_out):
     _file(land, "raw/f/4.parquet", n=4)
     third = deliveries.ingest_files(spark, land, _names(spark, names + ["raw/f/4.parquet"]), raw, log)
     assert third.rows.count() == 4 and third.run_id == 2  # a run that loads nothing takes no id
-    assert deliveries.read_raw_table(spark, raw).count() == 9
+    assert deliveries.read_raw_table(spark, raw, log).count() == 9
     logged = {r.file_name for r in deliveries.read_load_log(spark, log).collect()}
     assert logged == {"raw/f/1.parquet", "raw/f/2.parquet", "raw/f/4.parquet"}
 
@@ -75,3 +75,13 @@ def test_schema_drift(spark):
     got = {r.file_name: (r.missing_columns, r.extra_columns) for r in
            schema_drift(manifest, ["sensor_id", "timestamp", "reading_type", "value", "battery_level"]).collect()}
     assert got == {"b": (["battery_level"], []), "d": ([], ["rssi"])}
+
+
+def test_stopped_attempt_is_not_counted(spark, tmp_out):
+    land, raw, log = f"{tmp_out}/land", f"{tmp_out}/raw", f"{tmp_out}/log"
+    _file(land, "a.parquet")
+    # Rows of an attempt that stopped before logging: written, never logged.
+    deliveries.read_delivery_files(spark, land, ["a.parquet"]).write.parquet(f"{raw}/run_id=1/attempt=stopped")
+    run = deliveries.ingest_files(spark, land, _names(spark, ["a.parquet"]), raw, log)
+    assert run.run_id == 1 and run.rows.count() == 3
+    assert deliveries.read_raw_table(spark, raw, log).count() == 3
