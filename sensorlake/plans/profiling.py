@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.operators import clean, profile
 from sensorlake.schema import BATTERY, FILE_NAME, INGESTED_AT, READING_COLUMNS, READING_TYPE, VALUE
