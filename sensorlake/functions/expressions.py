@@ -76,10 +76,9 @@ def iso_text(local_ts: str | Column, utc_ts: str | Column) -> Column:
     The fraction of a second is dropped, not rounded.
     """
     local_ts, utc_ts = _col(local_ts), _col(utc_ts)
-    # Both are NTZ wall times, so their difference in minutes is the zone offset.
-    minutes = F.floor(
-        (F.unix_micros(local_ts.cast("timestamp")) - F.unix_micros(utc_ts.cast("timestamp"))) / F.lit(60_000_000)
-    ).cast("int")
+    # Both are NTZ wall times, so their difference in minutes is the zone offset; it is
+    # taken on the wall times themselves, not through the session zone.
+    minutes = F.timestamp_diff("MINUTE", utc_ts, local_ts).cast("int")
     sign = F.when(minutes < 0, F.lit("-")).otherwise(F.lit("+"))
     offset = F.concat(
         sign,

@@ -43,7 +43,7 @@ def load_since_mark(
     old = found["mark_ts"] if found else None
     batch = rows.where(F.col(ts).isNotNull())
     if old is not None:
-        batch = batch.where(F.col(ts) > F.lit(old).cast("timestamp_ntz"))
+        batch = batch.where(F.col(ts) > F.lit(old.isoformat(sep=" ")).cast("timestamp_ntz"))
     batch_id = (old.strftime("%Y%m%dT%H%M%S%f") if old else "start")
     path = f"{raw_path}/after={batch_id}"
     # A folder left by a run that stopped before storing its mark makes this write fail
