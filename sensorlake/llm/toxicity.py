@@ -207,9 +207,9 @@ def train_network(texts: list[np.ndarray], toxic: np.ndarray) -> Network:
         logits = np.zeros(len(texts))
         for k in range(FOLDS):
             part = _fit([t for t, f in zip(texts, fold, strict=True) if f != k], toxic[fold != k], known, languages)
-            rest = _spaced(*_joined([t for t, f in zip(texts, fold, strict=True) if f == k]))
-            if (fold == k).any():
-                logits[fold == k] = part.logits(*rest, part.words @ part.filters)
+            tables, rest = part.words @ part.filters, np.flatnonzero(fold == k)
+            for some in np.array_split(rest, -(-len(rest) // BATCH)) if len(rest) else []:
+                logits[some] = part.logits(*_spaced(*_joined([texts[i] for i in some])), tables)
         net.thresholds[:] = _threshold(logits, toxic)
         language = net.language(*_joined(texts))
         for k in range(1, len(net.thresholds)):
