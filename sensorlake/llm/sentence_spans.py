@@ -85,14 +85,14 @@ def _spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
 
 
 def _cut(min_sentences: int, min_words: int):
-    """Function of (text, first sentences of the runs to remove): the rest, and how many words went."""
+    """Function of (text, first sentences of the runs to remove): the rest, and how many words went; null for null."""
 
     @F.arrow_udf("struct<text: string, words: long>")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
         kept, words = [], []
         for text, numbers in zip(texts, removed, strict=True):
-            if not numbers.is_valid or not len(numbers):
-                kept.append(text.as_py())
+            if not text.is_valid:
+                kept.append(None)
                 words.append(0)
                 continue
             [(_, data, offsets)] = chunks(pa.array([text.as_py()]))
@@ -151,10 +151,14 @@ def remove_repeated_passages(
         .agg(F.collect_set("place.sentence").alias("removed"))
     )
     joined = rows.withColumn("document", F.struct("id", "digest")).join(removed, "document", "left")
-    cut = joined.select("row", _cut(min_sentences, min_words)("text", "removed").alias("cut"))
+    # Only texts that lose something go through Python.
+    repeats = F.col("removed").isNotNull()
+    cut = joined.select(
+        "row", repeats.alias("repeats"), _cut(min_sentences, min_words)(F.when(repeats, F.col("text")), "removed").alias("cut")
+    )
     return cut.select(
         *[
-            F.col("cut.text").alias(c) if c == text_column else F.col(f"row.`{c}`")
+            F.when(F.col("repeats"), F.col("cut.text")).otherwise(F.col(f"row.`{c}`")).alias(c) if c == text_column else F.col(f"row.`{c}`")
             for c in docs.columns
             if c != "removed_words"
         ],

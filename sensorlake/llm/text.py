@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Bytes of text that are worked on at once; the arrays made for them take about 50 times as much.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 18
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
