@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from sensorlake.llm.curriculum import cycled_schedule, plan_mix
 from sensorlake.llm.decontamination import find_items
 from sensorlake.llm.fingerprints import near_copy_groups
+from sensorlake.llm.quality_rules import first_rule, measures, text_counts, train_rules
 from sensorlake.llm.sentence_spans import remove_repeated_passages
+from sensorlake.llm.token_counts import lines, section_tokens
 from sensorlake.llm.toxicity import toxicity_score, train_toxicity
+from sensorlake.session import materialize
 from sensorlake.sources.tables import read_table
 
 
@@ -18,6 +21,15 @@ def fold(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5
 
 
+def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: its tokens, and how many of them each of its lines holds."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    counted = docs.select("doc_id", section_tokens(lines(F.col("text"))).alias("tokens"))
+    return counted.select(
+        "doc_id", F.col("tokens.total").alias("n_tokens"), F.col("tokens.sections").alias("line_tokens")
+    )
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: how many words stand in benchmark passages, and which items those come from."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
@@ -45,6 +57,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: counts of its words, symbols and repeats, and whether rules on them keep it.
+
+    Texts of under ten words or with over a fifth of repeated words always fail. The other
+    rules are learned from the labelled documents; ``failed_rule`` is the first that holds.
+    """
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    counted = materialize(docs.select("doc_id", text_counts(F.col("text")).alias("counts")), "text-counts")
+    measured = counted.withColumn("measures", measures(F.col("counts")))
+    rules = train_rules(measured, read_table(spark, data_dir, "labels", ["doc_id", "quality"]))
+    words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
+    return measured.select(
+        "doc_id",
+        "counts.n_words",
+        "counts.word_chars",
+        "counts.n_symbols",
+        "counts.n_dup_lines",
+        "counts.n_repeat_words",
+        ((words < 10) | (100 * repeated > 20 * words)).alias("base_failed"),
+        first_rule(rules, F.col("measures")).alias("failed_rule"),
+    ).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
+        (~F.col("base_failed") & F.col("failed_rule").isNull()).alias("kept"),
+        "failed_rule",
+    )
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: how likely its text is toxic. Labels of one fold are held out from training."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
