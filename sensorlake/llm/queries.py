@@ -9,6 +9,7 @@ from sensorlake.llm.curriculum import cycled_schedule, plan_mix
 from sensorlake.llm.decontamination import find_items
 from sensorlake.llm.fingerprints import near_copy_groups
 from sensorlake.llm.quality_rules import first_rule, measures, text_counts, train_rules
+from sensorlake.llm.repeated_bytes import remove_repeated_bytes
 from sensorlake.llm.sentence_spans import remove_repeated_passages
 from sensorlake.llm.token_counts import lines, section_tokens
 from sensorlake.llm.toxicity import toxicity_score, train_toxicity
@@ -84,6 +85,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: how many bytes stand in long strings found elsewhere too, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    repeats = F.col("repeats")
+    return remove_repeated_bytes(docs).select(
+        "doc_id",
+        (F.length(repeats["kept"]) + repeats["removed"]).alias("n_bytes"),
+        repeats["removed"].alias("n_removed"),
+        repeats["places"].alias("n_spans"),
+        F.sha2(repeats["kept"], 256).alias("kept_sha256"),
+    )
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: how likely its text is toxic. Labels of one fold are held out from training."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
