@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.curriculum import cycled_schedule, plan_mix
 from sensorlake.llm.decontamination import find_items
 from sensorlake.llm.fingerprints import near_copy_groups
+from sensorlake.llm.ngram_model import score_texts
 from sensorlake.llm.quality_rules import first_rule, measures, text_counts, train_rules
 from sensorlake.llm.repeated_bytes import remove_repeated_bytes
 from sensorlake.llm.sentence_spans import remove_repeated_passages
@@ -45,6 +46,15 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: the log10 probability of its text under a model learned from four of five folds."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    scored = score_texts(docs, fold(F.col("doc_id")) != 1)
+    return scored.select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: its text without passages that stand elsewhere already, and the number of words cut."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
