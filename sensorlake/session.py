@@ -83,13 +83,14 @@ def work_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh work folder and read it back.
 
     Cuts the lineage before global statistics are fitted and applied, so the upstream
-    shuffles run once and a lost executor recomputes from the written table.
+    shuffles run once and a lost executor recomputes from the written table. ``compression``
+    names a Parquet codec other than the session's.
     """
     spark = df.sparkSession
     path = work_path(spark, label)
-    df.write.parquet(f"{path}/data")
+    df.write.parquet(f"{path}/data", compression=compression)
     return spark.read.schema(df.schema).parquet(f"{path}/data")
