@@ -21,7 +21,7 @@ from sensorlake.llm.text import LOWER_VALUES, chunks, mix, span_hashes, word_spa
 from sensorlake.session import materialize
 
 #: Tokens in one block; a longer document makes a larger one.
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 250_000
 #: Counts up to this one are discounted.
 LARGEST_DISCOUNTED = 5
 
@@ -126,35 +126,45 @@ def _questions(block: int, keys: np.ndarray, values: list[np.ndarray], parts: in
     )
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Add up the values of each key over all blocks; one block for each key is told that it is the first.
+def _answer(table: pa.Table, kind: type) -> pa.Table:
+    """Add up the values of each key over all blocks, and answer each block in the order of its keys.
 
-    ``histogram`` says, for pairs and then words, how many have a sum of 1, 2 and so on, how
-    many have any, and the sum of all; for the first value only.
+    Sums of probabilities are answered with the backoff weight that follows from them. Counts
+    are answered doubled, and one more for the first block with the key. ``histogram`` then
+    says, for pairs and for words, how many have a count of 1, 2 and so on, how many have
+    any, and the sum of all.
     """
     asked = [_unpack_keys(k) for k in table["keys"].to_pylist()]
-    values = [np.concatenate([_unpack(v, np.float64) for v in column]) for column in zip(*table["values"].to_pylist())]
+    values = [np.concatenate([_unpack(v, kind) for v in column]) for column in zip(*table["values"].to_pylist())]
     keys, first, place = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
-    totals = [np.bincount(place, v)[place] for v in values]
-    leads = np.zeros(len(place))
-    leads[first] = 1
-    histogram = []
-    for kind in (0, 1):
-        sums = totals[0][first][(keys & _ONE) == kind]
-        histogram += [int((sums == r).sum()) for r in range(1, LARGEST_DISCOUNTED + 2)] + [int((sums > 0).sum()), int(sums.sum())]
+    sums = [np.bincount(place, v) for v in values]
+    if kind is np.float64:
+        answer, histogram = _backoff_weight(*sums)[place], None
+    else:
+        answer = 2 * sums[0].astype(np.int64)[place]
+        answer[first] += 1
+        histogram = []
+        for parity in (0, 1):
+            own = sums[0][(keys & _ONE) == parity]
+            often = [int((own == r).sum()) for r in range(1, LARGEST_DISCOUNTED + 2)]
+            histogram += [*often, int((own > 0).sum()), int(own.sum())]
     bounds = np.cumsum([0, *map(len, asked)])
-    answers = [[_pack(t[a:b]) for t in (*totals, leads)] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     return pa.table({
         "block": table["block"],
         "part": table["part"],
-        "totals": pa.array(answers, pa.list_(pa.binary())),
+        "answer": pa.array([_pack(answer[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
         "histogram": pa.array([histogram] + [None] * (len(asked) - 1), pa.list_(pa.int64())),
     })
 
 
-def _ask(rows: DataFrame, question, label: str) -> DataFrame:
+def _backoff_weight(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Log10 of what the pairs seen after a word leave, over what their second words leave without it."""
+    return np.log10((1 - seen) / (1 - lower))
+
+
+def _ask(rows: DataFrame, question, kind: type, label: str) -> DataFrame:
     """Send what ``question(row, parts)`` makes of each block, and store the answers."""
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,19 +172,20 @@ def _ask(rows: DataFrame, question, label: str) -> DataFrame:
                 yield question(batch.slice(i, 1).to_pylist()[0], parts)
 
     asked = rows.mapInArrow(ask, "part int, block long, keys binary, values array<binary>")
-    schema = "block long, part int, totals array<binary>, histogram array<long>"
-    return materialize(asked.groupBy("part").applyInArrow(_answer, schema), label)
+    answers = asked.groupBy("part").applyInArrow(
+        lambda table: _answer(table, kind), "block long, part int, answer binary, histogram array<long>"
+    )
+    return materialize(answers, label, "zstd")
 
 
 def _answered(rows: DataFrame, answers: DataFrame) -> DataFrame:
     """Each block with the answers to it, in the order of its keys."""
-    own = answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("answers"))
+    own = answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "answer"))).alias("answers"))
     return rows.join(own, "block", "left")
 
 
-def _columns(row: dict) -> list[np.ndarray]:
-    parts = [[_unpack(t, np.float64) for t in a["totals"]] for a in row["answers"] or []]
-    return [np.concatenate(c) for c in zip(*parts, strict=True)]
+def _joined(row: dict, kind: type) -> np.ndarray:
+    return np.concatenate([_unpack(a["answer"], kind) for a in row["answers"] or []])
 
 
 def discounts(counts: list[int]) -> np.ndarray:
@@ -230,9 +241,9 @@ def _partial_scores(model: Katz):
 
     def score(row: dict) -> dict:
         block = _Block(row)
-        total, first = _columns(row)
+        answers = _joined(row, np.int64)
         is_word = (block.keys() & _ONE) == 1
-        words, pairs, leads = total[is_word], total[~is_word], first[~is_word].astype(bool)
+        words, pairs, leads = answers[is_word] >> 1, answers[~is_word] >> 1, answers[~is_word] % 2 == 1
         size = len(block.ends)
         add = lambda values, rows=slice(None): np.bincount(block.text[rows], values, minlength=size)
         count = words[block.tokens]
@@ -272,13 +283,12 @@ def _partial_scores(model: Katz):
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the backoff weights: what seen pairs leave, over what their words would get without a context."""
+    """Add the backoff weights to the scores of the texts that wait for them."""
     for batch in batches:
         for i in range(batch.num_rows):
             one = batch.slice(i, 1)
             row = one.to_pylist()[0]
-            seen, lower, _ = _columns(row)
-            weight = np.log10((1 - seen) / (1 - lower))
+            weight = _joined(row, np.float64)
             text = _unpack(row["text"], np.int32)
             more = np.bincount(text, weight[_unpack(row["waiting"], np.int32)], minlength=len(row["ids"]))
             yield pa.RecordBatch.from_arrays(
@@ -308,19 +318,19 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
     rows = docs.select(
         F.col(id_column).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text_column).alias("text")
     )
-    blocks = materialize(_blocks(rows), "token-blocks")
+    blocks = materialize(_blocks(rows), "token-blocks", "zstd")
 
     def counts(row: dict, parts: int) -> pa.RecordBatch:
-        block, keys = _Block(row), None
+        block = _Block(row)
         used = block.train[block.text].astype(float)
         keys = np.concatenate([block.words, block.pairs])
         values = np.concatenate([
             np.bincount(block.tokens, used, minlength=len(block.words)), np.bincount(block.pair, used, minlength=len(block.pairs))
         ])
         order = np.argsort(keys)
-        return _questions(row["block"], keys[order], [values[order]], parts)
+        return _questions(row["block"], keys[order], [values[order].astype(np.int64)], parts)
 
-    answers = _ask(blocks, counts, "ngram-counts")
+    answers = _ask(blocks, counts, np.int64, "ngram-counts")
     sums = answers.select(F.posexplode("histogram").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect()
     model = Katz([n for _, n in sorted(sums)] or [0] * 2 * _HISTOGRAM)
 
@@ -329,13 +339,14 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
     partial = materialize(
         answered.mapInArrow(_partial_scores(model), f"block long, ids array<{kind}>, train array<boolean>, {_PARTIAL}"),
         "partial-scores",
+        "zstd",
     )
 
     def weights(row: dict, parts: int) -> pa.RecordBatch:
         values = [_unpack(row[c], np.float64) for c in ("seen", "lower")]
         return _questions(row["block"], _unpack_keys(row["contexts"]), values, parts)
 
-    backoff = _ask(partial.select("block", "contexts", "seen", "lower"), weights, "backoff-weights")
+    backoff = _ask(partial.select("block", "contexts", "seen", "lower"), weights, np.float64, "backoff-weights")
     schema = f"id {kind}, train boolean, n_tokens long, n_known long, base_score double, score double"
     scored = _answered(partial.drop("contexts", "seen", "lower"), backoff).mapInArrow(_finish, schema)
     return scored.select(
