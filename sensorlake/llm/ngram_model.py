@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
@@ -21,7 +22,7 @@ from sensorlake.llm.text import LOWER_VALUES, chunks, mix, span_hashes, word_spa
 from sensorlake.session import materialize
 
 #: Tokens in one block; a longer document makes a larger one.
-BLOCK_TOKENS = 250_000
+BLOCK_TOKENS = 500_000
 #: Counts up to this one are discounted.
 LARGEST_DISCOUNTED = 5
 
@@ -33,12 +34,12 @@ _HISTOGRAM = LARGEST_DISCOUNTED + 3
 
 def _pack(values: np.ndarray) -> bytes:
     """The first bytes of all values, then the second ones, and so on, which compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T), 1)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _pack_keys(keys: np.ndarray) -> bytes:
