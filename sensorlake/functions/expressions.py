@@ -76,16 +76,22 @@ def iso_text(local_ts: str | Column, utc_ts: str | Column) -> Column:
     The fraction of a second is dropped, not rounded.
     """
     local_ts, utc_ts = _col(local_ts), _col(utc_ts)
-    # Both are NTZ wall times, so their difference in minutes is the zone offset; it is
-    # taken on the wall times themselves, not through the session zone.
-    minutes = F.timestamp_diff("MINUTE", utc_ts, local_ts).cast("int")
+    # Built from the fields of the wall times: formatting and differences of timestamps
+    # would go through the session's time zone.
+    minutes = (
+        F.datediff(local_ts.cast("date"), utc_ts.cast("date")) * 1440
+        + (F.hour(local_ts) - F.hour(utc_ts)) * 60
+        + F.minute(local_ts)
+        - F.minute(utc_ts)
+    )
     sign = F.when(minutes < 0, F.lit("-")).otherwise(F.lit("+"))
     offset = F.concat(
         sign,
         F.lpad(F.floor(F.abs(minutes) / 60).cast("int").cast("string"), 2, "0"),
         F.lpad((F.abs(minutes) % 60).cast("string"), 2, "0"),
     )
-    return F.concat(F.date_format(local_ts, "yyyy-MM-dd'T'HH:mm:ss"), offset)
+    text = F.regexp_replace(F.regexp_replace(local_ts.cast("string"), r"\.\d+$", ""), " ", "T")
+    return F.concat(text, offset)
 
 
 # Text timestamp: date, space or T, time, optional 1-6 digit fraction, optional Z or +-HH:MM.

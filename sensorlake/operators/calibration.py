@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from sensorlake.functions import anomaly_flag, calibrated_value
 from sensorlake.schema import READING_TYPE, VALUE
 
-# A calibration table is broadcast only up to this many rows; a larger one is joined by shuffle.
-CALIBRATION_BROADCAST_LIMIT = 100_000
-
 
 def calibrate(
     df: DataFrame,
@@ -30,16 +27,13 @@ def calibrate_with_table(df: DataFrame, params: DataFrame, output: str = "calibr
     """Calibrate with a table ``(reading_type, multiplier, offset)``, one row per type.
 
     The table replaces the built-in defaults: types it does not list, and null types,
-    pass unchanged. Types match exactly. The table is broadcast when its row count is
-    within ``CALIBRATION_BROADCAST_LIMIT``, else joined by shuffle.
+    pass unchanged. Types match exactly.
     """
     p = params.select(
         F.col("reading_type").alias("_cal_type"),
         F.col("multiplier").cast("double").alias("_cal_m"),
         F.col("offset").cast("double").alias("_cal_o"),
     )
-    if params.count() <= CALIBRATION_BROADCAST_LIMIT:
-        p = F.broadcast(p)
     joined = df.join(p, df[READING_TYPE] == p["_cal_type"], "left")
     value = F.col(VALUE)
     cal = F.when(F.col("_cal_type").isNotNull(), value * F.col("_cal_m") + F.col("_cal_o")).otherwise(value)

@@ -42,11 +42,6 @@ def drop_missing(
     return df.where(cond)
 
 
-# Per-group statistics are broadcast when there are at most this many groups; with few
-# groups holding many rows each, a shuffle join on the group key would skew badly.
-STATS_BROADCAST_LIMIT = 100_000
-
-
 def _attach_stats(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Add ``_mean`` and ``_sd`` (sample) of the present values of ``column``, per ``by`` group."""
     v = present(column)
@@ -55,8 +50,6 @@ def _attach_stats(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
         # One row: broadcasting it is bounded by construction.
         return df.crossJoin(F.broadcast(stats))
     renamed = stats.select(*[F.col(k).alias(f"_g_{k}") for k in by], "_mean", "_sd")
-    if stats.count() <= STATS_BROADCAST_LIMIT:
-        renamed = F.broadcast(renamed)
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"_g_{k}"]) for k in by])
     return df.join(renamed, cond, "left").drop(*[f"_g_{k}" for k in by])
 

@@ -179,7 +179,7 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
 KDE_SCHEMA = T.StructType(
     [T.StructField("point", T.IntegerType()), T.StructField("x", T.DoubleType()), T.StructField("density", T.DoubleType())]
 )
-KDE_CUTOFF = 12.0  # bandwidths; the normal density beyond it is below 1e-31
+KDE_CUTOFF = 39.0  # bandwidths; the normal density beyond it is exactly 0 in a double
 
 
 def kde(df: DataFrame, column: str, bins: int, points: int = 200) -> DataFrame:

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.session import materialize
 
-# The chunk table is broadcast when it has at most this many rows.
-CHUNK_BROADCAST_LIMIT = 1_000_000
-
 
 def global_row_number(
     df: DataFrame,
@@ -55,8 +52,6 @@ def global_row_number(
     chunks = chunks.select(
         F.col("_pid").alias("_cpid"), *[F.col(g).alias(f"_c_{g}") for g in group], "_first", "_before"
     )
-    if chunks.count() <= CHUNK_BROADCAST_LIMIT:
-        chunks = F.broadcast(chunks)
     cond = reduce(
         lambda a, b: a & b,
         [stored["_pid"] == chunks["_cpid"]] + [stored[g].eqNullSafe(chunks[f"_c_{g}"]) for g in group],

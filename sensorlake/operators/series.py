@@ -19,6 +19,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.config import ROLLING_DAYS, ROLLING_ROWS
 from sensorlake.schema import BATTERY, SERIES_KEY, TIMESTAMP, VALUE
@@ -184,9 +185,10 @@ def add_rolling_days(
 
     Rows tied at ``t`` all count. The window sum for a row on day ``d`` is split into:
     rows of day ``d`` up to ``t`` (a running sum), the whole days ``d-days+1 .. d-1``
-    (from a per-day table), and the rows of day ``d-days`` after ``t - days``: that
-    day's total minus the running sum of its rows shifted forward by ``days`` ("ghost"
-    rows placed in day ``d``'s partition). Each task holds at most two days of a series.
+    (from a per-day table), and the rows of day ``d-days`` after ``t - days``, which are
+    copied into day ``d``'s partition, shifted by ``days``, and summed from the latest
+    back. Sums are only ever added, so a huge or infinite value that has left the window
+    leaves no trace. Each task holds at most two days of a series.
     """
     date_c = F.to_date(F.col(ts))
     keys = list(key)
@@ -194,7 +196,8 @@ def add_rolling_days(
     v = F.col(value)
     ghosts = base.select(
         *keys,
-        (F.col(ts) + F.make_dt_interval(F.lit(days))).alias(ts),
+        # One microsecond earlier, so that a row exactly ``days`` old stays out.
+        (F.col(ts) + F.make_dt_interval(F.lit(days)) - F.expr("INTERVAL '0.000001' SECOND")).alias(ts),
         v.alias(value),
         F.date_add("_date", days).alias("_date"),
         F.lit(True).alias("_ghost"),
@@ -204,13 +207,14 @@ def add_rolling_days(
     part = list(surrogates)
     both = both.withColumns(surrogates)
     w = Window.partitionBy(*part).orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy(*part).orderBy(F.col(ts).desc()).rangeBetween(Window.unboundedPreceding, 0)
     real_v = F.when(~F.col("_ghost"), v)
     ghost_v = F.when(F.col("_ghost"), v)
     rows = (
         both.withColumn("_asum", F.sum(real_v).over(w))
         .withColumn("_acnt", F.count(real_v).over(w))
-        .withColumn("_gsum", F.sum(ghost_v).over(w))
-        .withColumn("_gcnt", F.count(ghost_v).over(w))
+        .withColumn("_gsum", F.sum(ghost_v).over(later))
+        .withColumn("_gcnt", F.count(ghost_v).over(later))
         .where(~F.col("_ghost"))
     )
     daily = base.withColumns(surrogates).groupBy(*part).agg(F.sum(v).alias("_dsum"), F.count(v).alias("_dcnt"))
@@ -219,16 +223,14 @@ def add_rolling_days(
         *part,
         F.sum("_dsum").over(wd.rangeBetween(-(days - 1), -1)).alias("_bsum"),
         F.sum("_dcnt").over(wd.rangeBetween(-(days - 1), -1)).alias("_bcnt"),
-        F.sum("_dsum").over(wd.rangeBetween(-days, -days)).alias("_tsum"),
-        F.sum("_dcnt").over(wd.rangeBetween(-days, -days)).alias("_tcnt"),
     )
     joined = rows.join(daily, part, "left")
 
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0))
 
-    total = z("_asum") + z("_bsum") + z("_tsum") - z("_gsum")
-    count = z("_acnt") + z("_bcnt") + z("_tcnt") - z("_gcnt")
+    total = z("_asum") + z("_bsum") + z("_gsum")
+    count = z("_acnt") + z("_bcnt") + z("_gcnt")
     return joined.withColumn(output, F.try_divide(total, count.cast("double"))).select(*df.columns, output)
 
 
@@ -240,15 +242,23 @@ def to_local_time(
     output: str = "local_timestamp",
     iso_output: str | None = "timestamp_iso",
 ) -> DataFrame:
-    """Add the wall time of ``ts`` (read in ``source_timezone``) in ``target_timezone``.
+    """Add the wall time of ``ts`` in ``target_timezone``.
+
+    A timestamp without a zone is read in ``source_timezone``; one with a zone is an instant
+    and keeps it. The session's time zone makes no difference.
 
     ``iso_output`` is ISO 8601 text of the local time with its offset, e.g.
     ``2024-01-02T01:30:00+0530``; the fraction of a second is dropped.
     """
     from sensorlake.functions import iso_text
 
-    utc = F.convert_timezone(F.lit(source_timezone), F.lit("UTC"), F.col(ts))
-    local = F.convert_timezone(F.lit(source_timezone), F.lit(target_timezone), F.col(ts))
+    if isinstance(df.schema[ts].dataType, T.TimestampType):
+        seconds = (F.unix_micros(ts) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+        none = F.lit(0)
+        utc = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(none, none, none, seconds)
+    else:
+        utc = F.convert_timezone(F.lit(source_timezone), F.lit("UTC"), F.col(ts))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(target_timezone), utc)
     out = df.withColumn(output, local)
     if iso_output:
         out = out.withColumn(iso_output, iso_text(F.col(output), utc))

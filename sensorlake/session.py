@@ -8,7 +8,6 @@ temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,23 +63,25 @@ def version_name() -> str:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest ``version=<name>`` folder under ``root`` (by name), or None."""
+    """The newest complete ``version=<name>`` folder under ``root`` (by name), or None.
+
+    A folder without the mark that Spark leaves after a finished write is passed over.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
     names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    versions = sorted(n for n in names if n.startswith("version="))
-    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
+    for name in sorted((n for n in names if n.startswith("version=")), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
+            return f"{root.rstrip('/')}/{name}"
+    return None
 
 
 def work_path(spark: SparkSession, label: str) -> str:
-    """A new, unused folder path under the shared checkpoint folder."""
-    path = f"{checkpoint_root(spark)}/sensorlake/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unused folder path under the shared checkpoint folder; the first write creates it."""
+    return f"{checkpoint_root(spark)}/sensorlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Loading by timestamp checkpoint: rows measured after a stored mark, then a new mark.
 
-The new mark is computed from the rows as written and stored, as a new version of the
-marks table, only after the write has finished; a failure in between leaves the old
-mark current. Rows measured at or before the mark but delivered
+Each attempt writes its rows to a folder of its own. The new mark is computed from the rows
+as written and stored with the name of that folder, as a new version of the marks table,
+only after the write has finished. A failure in between leaves the old mark current, the
+next run loads the same rows again, and ``read_loaded`` passes over the folder left behind. Rows measured at or before the mark but delivered
 later are not loaded; file-based ingestion covers them.
 """
 
@@ -44,17 +45,16 @@ def load_since_mark(
     batch = rows.where(F.col(ts).isNotNull())
     if old is not None:
         batch = batch.where(F.col(ts) > F.lit(old.isoformat(sep=" ")).cast("timestamp_ntz"))
-    batch_id = (old.strftime("%Y%m%dT%H%M%S%f") if old else "start")
-    path = f"{raw_path}/after={batch_id}"
-    # A folder left by a run that stopped before storing its mark makes this write fail
-    # rather than load the rows twice; the old mark is still the stored one.
+    attempt = version_name()
+    path = f"{raw_path}/attempt={attempt}"
     batch.write.parquet(path)
     loaded = spark.read.schema(rows.schema).parquet(path)
     newest = loaded.agg(F.max(ts)).first()[0]
     new = newest if newest is not None else old
-    updated = marks.where(F.col("stream") != stream).unionByName(
+    updated = marks.where(F.col("stream") != stream).select("stream", "mark_ts").unionByName(
         spark.createDataFrame([(stream, new)], "stream string, mark_ts timestamp_ntz")
     )
+    updated = updated.withColumn("attempt", F.when(F.col("stream") == stream, F.lit(attempt)))
     updated.coalesce(1).write.parquet(f"{marks_path.rstrip('/')}/version={version_name()}")
     return MarkRun(loaded, old, new)
 
@@ -65,3 +65,10 @@ def read_marks(spark, marks_path: str) -> DataFrame:
     if current is None:
         raise FileNotFoundError(f"no marks stored under {marks_path}")
     return spark.read.parquet(current)
+
+
+def read_loaded(spark, raw_path: str, marks_path: str) -> DataFrame:
+    """All rows under ``raw_path`` that runs loaded whose mark was stored."""
+    done = spark.read.parquet(marks_path).where("attempt IS NOT NULL").select("attempt").distinct()
+    rows = spark.read.parquet(raw_path)
+    return rows.join(done, rows["attempt"].cast("string") == done["attempt"], "left_semi").drop("attempt")

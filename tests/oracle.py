@@ -15,6 +15,9 @@ TABLES = (
     "load_log",
     "ingest_marks",
     "calibration_params",
+    "sensor_registry",
+    "file_schemas",
+    "csv_uploads",
 )
 
 

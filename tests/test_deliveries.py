@@ -12,7 +12,7 @@ from sensorlake.sources.manifest import schema_drift
 def _file(root, name, with_battery=True, n=3):
     cols = {
         "sensor_id": pa.array(["s"] * n),
-        "timestamp": pa.array([dt.datetime(2025, 3, 1, 1, i) for i in range(n)], pa.timestamp("us")),
+        "timestamp": pa.array([dt.datetime(2025, 3, 1, 1) + dt.timedelta(minutes=i) for i in range(n)], pa.timestamp("us")),
         "reading_type": pa.array(["light"] * n),
         "value": pa.array([float(i) for i in range(n)]),
     }
@@ -85,3 +85,23 @@ def test_stopped_attempt_is_not_counted(spark, tmp_out):
     run = deliveries.ingest_files(spark, land, _names(spark, ["a.parquet"]), raw, log)
     assert run.run_id == 1 and run.rows.count() == 3
     assert deliveries.read_raw_table(spark, raw, log).count() == 3
+
+
+def test_damaged_absent_and_oddly_named_files(spark, tmp_out):
+    land, raw, log = f"{tmp_out}/land", f"{tmp_out}/raw", f"{tmp_out}/log"
+    good = ["farm 1/b+c.parquet", "farm 1/d%20e.parquet"]
+    for name in good:
+        _file(land, name)
+    _file(land, "half.parquet", n=200_000)
+    # Damaged for the test: the pages in the middle of the file, not its footer.
+    with open(f"{land}/half.parquet", "r+b") as fh:
+        size = fh.seek(0, 2)
+        fh.seek(size // 2)
+        fh.write(b"\xff" * (size // 4))
+    names = _names(spark, [*good, "half.parquet", "lost.parquet"])
+    first = deliveries.ingest_files(spark, land, names, raw, log)
+    assert {r.file_name: r.n_rows for r in first.files.collect()} == dict.fromkeys(good, 3)
+    assert first.rows.count() == 6
+    assert {r.file_name for r in first.skipped.collect()} == {"half.parquet", "lost.parquet"}
+    assert deliveries.ingest_files(spark, land, names, raw, log).rows.count() == 0
+    assert deliveries.read_raw_table(spark, raw, log).count() == 6
