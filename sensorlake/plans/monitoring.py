@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorlake.operators import restatement
 from sensorlake.operators.calibration import calibrate
 from sensorlake.operators.clean import drop_duplicates, drop_missing, filter_outliers
 from sensorlake.operators.series import to_local_time
+from sensorlake.plans.cleaning import CALIBRATED_SQL
 from sensorlake.schema import READING_SCHEMA
+from sensorlake.session import work_path
 from sensorlake.sources.raw_lines import conform_lines
 from sensorlake.sources.tables import read_readings, read_table
 
@@ -82,6 +85,15 @@ def per_type_calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restate_daily_averages(spark: SparkSession, data_dir: str, since: str = "2025-05-01 00:00:00Z") -> DataFrame:
+    """Store the daily averages of what was loaded before ``since``, correct them by the rest, and list what changed."""
+    rows = read_table(spark, data_dir, "readings")
+    early = F.col("ingested_at") < F.lit(since).cast("timestamp")
+    path = work_path(spark, "daily-averages")
+    restatement.store_daily_averages(rows.where(early), path)
+    return restatement.restate_daily_averages(spark, path, rows.where(early), rows.where(~early))
+
+
 # DuckDB SQL over views named as the tables, stating what each query returns.
 COLUMN_TYPE_DRIFT_SQL = """
 WITH expected(column_name, expected_type) AS (VALUES ('sensor_id', 'string'), ('timestamp', 'timestamp_ntz'),
@@ -97,3 +109,17 @@ SELECT file_name, arrived_at, (arrived_at AT TIME ZONE 'UTC') + INTERVAL 330 MIN
   strftime((arrived_at AT TIME ZONE 'UTC') + INTERVAL 330 MINUTE, '%Y-%m-%dT%H:%M:%S') || '+0530' AS arrival_iso
 FROM delivery_files
 """
+
+RESTATED_AVERAGES_SQL = f"""
+WITH first_sent AS (SELECT sensor_id, "timestamp", reading_type, value, battery_level, min(ingested_at) AS sent
+  FROM readings WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL AND reading_type IS NOT NULL
+    AND value IS NOT NULL AND NOT isnan(value) AND battery_level IS NOT NULL AND NOT isnan(battery_level)
+  GROUP BY ALL),
+calibrated AS (SELECT c.*, f.sent < TIMESTAMPTZ '2025-05-01 00:00:00+00' AS early
+  FROM ({CALIBRATED_SQL}) c JOIN first_sent f USING (sensor_id, "timestamp", reading_type, value, battery_level)),
+once AS (SELECT DISTINCT sensor_id, reading_type, "timestamp", value, battery_level, calibrated_value, early FROM calibrated)
+SELECT sensor_id, reading_type, CAST("timestamp" AS DATE) AS date,
+  count(*) FILTER (WHERE early) AS n_before, avg(calibrated_value) FILTER (WHERE early) AS avg_before,
+  count(*) AS n_after, avg(calibrated_value) AS avg_after
+FROM once GROUP BY ALL HAVING count(*) FILTER (WHERE early) BETWEEN 1 AND count(*) - 1
+"""
