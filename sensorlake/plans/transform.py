@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from sensorlake.config import INPUT_TIMEZONE, LOCAL_TIMEZONE, ROLLING_ROWS, SCALED_COLUMNS, Z_THRESHOLD
 from sensorlake.operators.calibration import calibrate, flag_anomalies
 from sensorlake.operators.clean import drop_duplicates, drop_missing, filter_outliers
-from sensorlake.operators.scaling import fit_scaler, save_scaler, standard_scale
+from sensorlake.operators.scaling import apply_scaler, fit_scaler, save_scaler
 from sensorlake.operators.series import add_series_windows
 from sensorlake.functions import iso_text
 from sensorlake.schema import PROCESSED_COLUMNS, READING_COLUMNS, TIMESTAMP, VALUE
@@ -72,7 +72,7 @@ def transform_readings(
     staged = materialize(enriched, "transform")
     stats = fit_scaler(staged, SCALED_COLUMNS)
     save_scaler(stats, scaler_path or work_path(df.sparkSession, "scaler"))
-    return standard_scale(staged, SCALED_COLUMNS).select(*PROCESSED_COLUMNS)
+    return apply_scaler(staged, stats).select(*PROCESSED_COLUMNS)
 
 
 STAGE_SCHEMA = T.StructType(
@@ -93,8 +93,7 @@ def stage_counts(df: DataFrame, z_threshold: float = Z_THRESHOLD) -> DataFrame:
         ("drop_missing", staged.count()),
         ("filter_outliers", kept.count()),
     ]
-    # The enrichment keeps every cleaned row (timestamps are already non-null).
-    counts.append(("output", counts[-1][1]))
+    counts.append(("output", enrich_readings(kept).count()))
     rows = [(name, n, 0 if i == 0 else counts[i - 1][1] - n) for i, (name, n) in enumerate(counts)]
     return df.sparkSession.createDataFrame(rows, STAGE_SCHEMA)
 
