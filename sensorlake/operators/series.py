@@ -114,9 +114,12 @@ def add_series_windows(
     # Partition and join on non-null surrogates (value and is-null flag per key), so the
     # join below reuses the window's partitioning instead of shuffling the rows again.
     surrogates = _surrogates(d, list(key) + ["_date", "_slot"])
-    d = d.withColumns(surrogates)
     part = list(surrogates)
     series_part = part[: 2 * len(key)]
+    # Only the surrogates go through the shuffle. The keys are restored from them at the end, so the
+    # chunk table needs the same columns as the rows, and Spark shuffles them once for both.
+    restored = {c: F.when(~F.col(f"_z{i}"), F.col(f"_k{i}")) for i, c in enumerate([*key, "_date"])}
+    d = d.withColumns(surrogates).drop(*restored, "_slot")
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     whole = Window.partitionBy(*part)
     v = F.col(value)
@@ -164,7 +167,7 @@ def add_series_windows(
     carry_sum = F.aggregate(used, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
     carry_cnt = F.size(F.filter(used, lambda x: x.isNotNull()))
     rolling = F.try_divide(F.coalesce(F.col("_wsum"), F.lit(0.0)) + carry_sum, F.col("_wcnt") + carry_cnt)
-    out = joined.withColumn(rolling_output, rolling)
+    out = joined.withColumns(restored).withColumn(rolling_output, rolling)
     if date_output:
         out = out.withColumn(date_output, F.col("_date"))
     if daily_output:

@@ -76,3 +76,11 @@ def test_iso_text_negative_offset(spark):
     df = readings(spark, [("s", "2024-07-01 20:00:00", "light", 1.0, 1.0)])
     r = series.to_local_time(df, target_timezone="America/New_York").first()
     assert r.timestamp_iso == "2024-07-01T16:00:00-0400"
+
+
+def test_row_windows_shuffle_the_rows_once(spark):
+    out = series.add_series_windows(_cal(make_series(spark, range(50))))
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The one on the chunk keys, used twice, and that of the small chunk table.
+    assert plan.count("- Exchange hashpartitioning") == 2 and plan.count("ReusedExchange") == 1
