@@ -18,8 +18,10 @@ from sensorlake.session import materialize
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
-#: Text without full stops is cut after so many words, so that it has sentences too.
+#: Longer sentences are cut into parts, so that text without full stops has sentences too.
 LONGEST_SENTENCE = 25
+#: Most words in such a part. Of any so many words in a row, the one with the least hash starts a part.
+LONGEST_PART = 12
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
@@ -27,6 +29,20 @@ _QUOTE = np.zeros(256, bool)
 _QUOTE[list(b"\"')]")] = True
 
 
+def _part_starts(new: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Words that start a part of a long sentence; ``new`` tells which words start a sentence.
+
+    Only the words nearby decide, so equal passages get equal parts whatever stands before them.
+    """
+    bounds = np.append(np.flatnonzero(new), len(new))
+    lengths = np.diff(bounds)
+    left = np.repeat(bounds[1:], lengths) - np.arange(len(new))
+    windows = np.flatnonzero((np.repeat(lengths, lengths) > LONGEST_SENTENCE) & (left >= LONGEST_PART))
+    if not len(windows):
+        return windows
+    return windows + np.lib.stride_tricks.sliding_window_view(hashes, LONGEST_PART)[windows].argmin(axis=1)
+
+
 class _Runs:
     """The sentences of a few texts, and the run of sentences that starts at each of them."""
 
@@ -38,9 +54,9 @@ class _Runs:
         stop = _STOP[last] | (_QUOTE[last] & _STOP[before])
         new = np.ones(len(starts), bool)
         new[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1]) | stop[:-1]
-        word = np.arange(len(starts))
-        begun = np.maximum.accumulate(np.where(new, word, 0)) if len(word) else word
-        first = np.flatnonzero((word - begun) % LONGEST_SENTENCE == 0)
+        hashes = span_hashes(LOWER_VALUES[data], starts, ends)
+        new[_part_starts(new, hashes)] = True
+        first = np.flatnonzero(new)
         bounds = np.append(first, len(starts))
 
         #: Of each sentence: its text, its number in the text, and its first byte.
@@ -53,12 +69,7 @@ class _Runs:
         #: Sentences that start a run, and the sentence after each run.
         self.start = np.flatnonzero(end <= np.searchsorted(self.text, self.text, "right"))
         self.end = end[self.start]
-        self._hash_of = lambda: span_hashes(
-            span_hashes(LOWER_VALUES[data], starts, ends), bounds[self.start], bounds[self.end]
-        )
-
-    def hashes(self) -> np.ndarray:
-        return self._hash_of()
+        self.hashes = span_hashes(hashes, bounds[self.start], bounds[self.end])
 
 
 def _spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
@@ -71,7 +82,7 @@ def _spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
                 at = pa.array(runs.text[runs.start] + row)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(runs.hashes().view(np.int64)),
+                        pa.array(runs.hashes.view(np.int64)),
                         batch.column(0).take(at),
                         batch.column(1).take(at),
                         pa.array(runs.number[runs.start].astype(np.int32)),
@@ -99,8 +110,12 @@ def _cut(min_sentences: int, min_words: int):
             runs = _Runs(data, offsets, min_sentences, min_words)
             change = np.zeros(len(runs.byte) + 1, np.int64)
             hit = np.isin(runs.start, np.asarray(numbers.values))
-            np.add.at(change, runs.start[hit], 1)
-            np.add.at(change, runs.end[hit], -1)
+            # A copy may overlap the first one, as in a word said many times; the first stays whole.
+            kept_end = dict(zip(runs.hashes[~hit].tolist(), runs.end[~hit].tolist(), strict=True))
+            end = runs.end[hit]
+            start = np.maximum(runs.start[hit], [kept_end.get(h, 0) for h in runs.hashes[hit].tolist()])
+            np.add.at(change, np.minimum(start, end), 1)
+            np.add.at(change, end, -1)
             gone = np.cumsum(change[:-1]) > 0
             ends = np.append(runs.byte[1:], len(data))
             head = data[: runs.byte[0]].tobytes()
@@ -121,9 +136,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """``docs`` with every repeated passage cut from all places but its first.
 
-    A sentence ends at ``.``, ``!``, ``?`` or a line end, or after 25 words. From each
-    sentence starts one run: the fewest sentences that are at least ``min_sentences`` and
-    hold ``min_words`` words, compared in lower case and without regard to white space.
+    A sentence ends at ``.``, ``!``, ``?`` or a line end. One of over 25 words counts as
+    several, cut where its own words decide, so that a passage is found after any lead-in.
+    From each sentence starts one run: the fewest sentences that are at least
+    ``min_sentences`` and hold ``min_words`` words, compared in lower case and without
+    regard to white space.
     Runs that occur more than once, in the same document or another, lose all copies but
     the first by id (null first), text hash and position.
 

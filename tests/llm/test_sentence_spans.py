@@ -1,4 +1,4 @@
-from sensorlake.llm.sentence_spans import remove_repeated_passages
+from sensorlake.llm.sentence_spans import LONGEST_PART, remove_repeated_passages
 
 # Made up for the test: three sentences that several documents share.
 SHARED = (
@@ -32,6 +32,24 @@ def test_repeat_inside_one_text_and_text_without_stops(spark):
     assert results(docs) == [(1, f"{line}\nend", 60)]
 
 
+def test_passage_without_stops_is_found_after_any_lead_in(spark):
+    # Made up for the test: a long passage without full stops, after 3 own words and after 10.
+    passage = [f"w{i}" for i in range(1000)]
+    docs = spark.createDataFrame(
+        [(1, " ".join(["one"] * 3 + passage + ["end"] * 3)), (2, " ".join([f"own{i}" for i in range(10)] + passage))],
+        "doc_id long, text string",
+    )
+    (_, first, nothing), (_, second, removed) = results(docs)
+    assert first == docs.first().text and nothing == 0
+    assert removed >= 1000 - 2 * LONGEST_PART
+    assert second.startswith("own0 own1") and len(second.split()) == 1010 - removed
+
+
+def test_first_copy_stays_whole_where_later_ones_overlap_it(spark):
+    docs = spark.createDataFrame([(1, " ".join(["ha"] * 100))], "doc_id long, text string")
+    assert results(docs) == [(1, " ".join(["ha"] * 20), 80)]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(None, SHARED, "x"), (None, None, None), (5, "", "y"), (6, "  \n", "y"), (7, SHARED, "z"), (7, SHARED, "z")],
