@@ -44,7 +44,7 @@ def _part_starts(new: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 class _Runs:
-    """The sentences of a few texts, and the run of sentences that starts at each of them."""
+    """The sentences of a few texts, and the shortest runs that start or end with each of them."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, min_sentences: int, min_words: int):
         starts, ends = word_spans(data, offsets)
@@ -59,21 +59,33 @@ class _Runs:
         first = np.flatnonzero(new)
         bounds = np.append(first, len(starts))
 
-        #: Of each sentence: its text, its number in the text, and its first byte.
+        #: Of each sentence: its text, its first byte, and its words.
         self.text = text[first]
-        self.number = np.arange(len(first)) - np.searchsorted(self.text, self.text)
         self.byte = starts[first]
         self.words = np.diff(bounds)
+        sentence = np.arange(len(first))
         end = np.searchsorted(bounds, first + min_words, "left")
-        end = np.maximum(end, np.arange(len(first)) + min_sentences)
-        #: Sentences that start a run, and the sentence after each run.
-        self.start = np.flatnonzero(end <= np.searchsorted(self.text, self.text, "right"))
-        self.end = end[self.start]
+        end = np.maximum(end, sentence + min_sentences)
+        start = np.flatnonzero(end <= np.searchsorted(self.text, self.text, "right"))
+        end = end[start]
+        # Where a run from the front ends, the shortest one that ends there is such a run too.
+        open_end = np.ones(len(first) + 1, bool)
+        open_end[end] = False
+        last = np.flatnonzero(open_end[1:])
+        back = np.searchsorted(bounds, bounds[last + 1] - min_words, "right") - 1
+        back = np.minimum(back, last + 1 - min_sentences)
+        fits = back >= np.searchsorted(self.text, self.text[last])
+        start, end = np.append(start, back[fits]), np.append(end, last[fits] + 1)
+        order = np.lexsort((end, start))
+        #: Of each run, in order: its first sentence, the sentence after it, and its number in the text.
+        self.start, self.end = start[order], end[order]
+        text_of_run = self.text[self.start]
+        self.number = np.arange(len(order)) - np.searchsorted(text_of_run, text_of_run)
         self.hashes = span_hashes(hashes, bounds[self.start], bounds[self.end])
 
 
 def _spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
-    """One row for each run: its hash, its document and the number of its first sentence."""
+    """One row for each run: its hash, its document and its number there."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,18 +97,18 @@ def _spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
                         pa.array(runs.hashes.view(np.int64)),
                         batch.column(0).take(at),
                         batch.column(1).take(at),
-                        pa.array(runs.number[runs.start].astype(np.int32)),
+                        pa.array(runs.number.astype(np.int32)),
                     ],
-                    ["span", "id", "digest", "sentence"],
+                    ["span", "id", "digest", "run"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    spans = docs.select("id", "digest", "text").mapInArrow(hashed, f"span long, id {kind}, digest long, sentence int")
-    return spans.select("span", F.struct("id", "digest", "sentence").alias("place"))
+    spans = docs.select("id", "digest", "text").mapInArrow(hashed, f"span long, id {kind}, digest long, run int")
+    return spans.select("span", F.struct("id", "digest", "run").alias("place"))
 
 
 def _cut(min_sentences: int, min_words: int):
-    """Function of (text, first sentences of the runs to remove): the rest, and how many words went; null for null."""
+    """Function of (text, numbers of the runs to remove): the rest, and how many words went; null for null."""
 
     @F.arrow_udf("struct<text: string, words: long>")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
@@ -109,7 +121,7 @@ def _cut(min_sentences: int, min_words: int):
             [(_, data, offsets)] = chunks(pa.array([text.as_py()]))
             runs = _Runs(data, offsets, min_sentences, min_words)
             change = np.zeros(len(runs.byte) + 1, np.int64)
-            hit = np.isin(runs.start, np.asarray(numbers.values))
+            hit = np.isin(runs.number, np.asarray(numbers.values))
             # A copy may overlap the first one, as in a word said many times; the first stays whole.
             kept_end = dict(zip(runs.hashes[~hit].tolist(), runs.end[~hit].tolist(), strict=True))
             end = runs.end[hit]
@@ -138,9 +150,9 @@ def remove_repeated_passages(
 
     A sentence ends at ``.``, ``!``, ``?`` or a line end. One of over 25 words counts as
     several, cut where its own words decide, so that a passage is found after any lead-in.
-    From each sentence starts one run: the fewest sentences that are at least
+    With each sentence one run starts and one ends: the fewest sentences that are at least
     ``min_sentences`` and hold ``min_words`` words, compared in lower case and without
-    regard to white space.
+    regard to white space. Together they cover every repeated passage to its last sentence.
     Runs that occur more than once, in the same document or another, lose all copies but
     the first by id (null first), text hash and position.
 
@@ -165,7 +177,7 @@ def remove_repeated_passages(
         spans.join(repeated, "span")
         .where("place != first")
         .groupBy(F.struct("place.id", "place.digest").alias("document"))
-        .agg(F.collect_set("place.sentence").alias("removed"))
+        .agg(F.collect_set("place.run").alias("removed"))
     )
     joined = rows.withColumn("document", F.struct("id", "digest")).join(removed, "document", "left")
     # Only texts that lose something go through Python.

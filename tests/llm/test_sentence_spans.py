@@ -45,6 +45,13 @@ def test_passage_without_stops_is_found_after_any_lead_in(spark):
     assert second.startswith("own0 own1") and len(second.split()) == 1010 - removed
 
 
+def test_short_last_sentence_of_a_passage_goes_too(spark):
+    # Made up for the test: sentences of 15, 15 and 3 words, between other ones.
+    passage = " ".join(" ".join(f"{name}{i}" for i in range(n)) + "." for name, n in (("a", 15), ("b", 15), ("c", 3)))
+    docs = spark.createDataFrame([(1, f"{passage} One ending."), (2, f"Own start. {passage} Another ending.")], "doc_id long, text string")
+    assert results(docs) == [(1, f"{passage} One ending.", 0), (2, "Own start. Another ending.", 33)]
+
+
 def test_first_copy_stays_whole_where_later_ones_overlap_it(spark):
     docs = spark.createDataFrame([(1, " ".join(["ha"] * 100))], "doc_id long, text string")
     assert results(docs) == [(1, " ".join(["ha"] * 20), 80)]
