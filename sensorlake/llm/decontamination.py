@@ -10,15 +10,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.text import text_bytes
+from sensorlake.session import materialize
 
 WINDOW = 10
 #: Share of hit words from which a document is rejected as a whole.
 COVERAGE_LIMIT = 0.5
-#: Item words in one automaton, about 0.5 kB each. More items make more automata.
+#: Item words in one automaton, about 0.5 kB each. More items make more automata, one after another.
 AUTOMATON_WORDS = 200_000
 
 #: Letters and digits stay, A to Z in lower case; other ASCII characters separate words.
@@ -164,27 +166,44 @@ _FOUND = "struct<words: long, spans: array<struct<start: int, end: int>>, items:
 _CUT = "struct<text: string, hit: long>"
 
 
+def _hits(automaton: ItemAutomaton, texts: pa.Array) -> pa.Array:
+    """For each text its number of words, the spans that stand in items, and those items."""
+    rows = []
+    for text in text_bytes(texts):
+        words = item_words(text.as_py())
+        spans, items = automaton.hits(words)
+        rows.append(
+            {
+                "words": len(words),
+                "spans": [{"start": a, "end": b} for a, b in spans],
+                "items": sorted(x for x in items if x is not None),
+            }
+        )
+    places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    kind = pa.struct([("words", pa.int64()), ("spans", places), ("items", pa.list_(pa.string()))])
+    return pa.array(rows, kind)
+
+
 def _search(automaton: ItemAutomaton):
     @F.arrow_udf(_FOUND)
     def search(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in text_bytes(texts):
-            words = item_words(text.as_py())
-            spans, items = automaton.hits(words)
-            rows.append(
-                {
-                    "words": len(words),
-                    "spans": [{"start": a, "end": b} for a, b in spans],
-                    "items": sorted(x for x in items if x is not None),
-                }
-            )
-        places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        kind = pa.struct([("words", pa.int64()), ("spans", places), ("items", pa.list_(pa.string()))])
-        return pa.array(rows, kind)
+        return _hits(automaton, texts)
 
     return search
 
 
+def _stored_hits(texts: DataFrame, automaton: ItemAutomaton) -> DataFrame:
+    """Search (key, text) rows in a job of its own: the keys of texts with a hit, and what was found."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _hits(automaton, batch.column(1))
+            hit = pc.greater(pc.list_value_length(pc.struct_field(found, "spans")), 0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["key", "hits"]).filter(hit)
+
+    return materialize(texts.mapInArrow(search, f"key string, hits {_FOUND}"), "item-hits")
+
+
 def _remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The text without the union of the spans, and the number of words in that union."""
     rows = []
@@ -221,16 +240,28 @@ def find_items(
     Null and empty texts have no words. Items without words match nothing, items of equal
     text are all listed, repeated ids once, and an item with a null id marks words but is
     not listed. Without items nothing is hit. Items go through the driver in groups of
-    ``automaton_words`` words; each further group adds a pass over the texts in the same job.
+    ``automaton_words`` words, and only one group is in memory at a time: each but the last
+    is searched at once, in a job that stores its hits.
     """
-    found = []
     chosen = items.select(F.col(item_id).cast("string"), F.col(item_text).cast("string"))
-    for group in _item_groups(chosen, automaton_words):
-        found.append(_search(ItemAutomaton(group, window))(F.col(text_column)))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "benchmark"]
-    searched = docs.select(F.struct(*kept).alias("row"), F.array(*found).alias("found"))
-    hit = F.exists("found", lambda x: F.size(x["spans"]) > 0)
+    rows = docs.select(F.struct(*kept).alias("row"))
     text = F.col(f"row.`{text_column}`")
+    key = F.sha2(text.cast("binary"), 256).alias("key")
+    groups = _item_groups(chosen, automaton_words)
+    group, stored = next(groups), None
+    for following in groups:
+        hits = _stored_hits(rows.select(key, text.alias("text")), ItemAutomaton(group, window))
+        stored = hits if stored is None else stored.union(hits)
+        group = following
+    found = F.array(_search(ItemAutomaton(group, window))(text))
+    if stored is not None:
+        # Equal texts have equal hits, so a set holds one entry for each group of items.
+        earlier = stored.groupBy("key").agg(F.collect_set("hits").alias("earlier"))
+        rows = rows.withColumn("key", key).join(earlier, "key", "left")
+        found = F.concat(found, F.coalesce("earlier", F.array().cast(f"array<{_FOUND}>")))
+    searched = rows.select("row", found.alias("found"))
+    hit = F.exists("found", lambda x: F.size(x["spans"]) > 0)
     cut = F.arrow_udf(_remove, _CUT)(F.when(hit, text), F.flatten(F.transform("found", lambda x: x["spans"])))
     return searched.withColumn("cut", cut).select(
         "row.*",

@@ -60,3 +60,11 @@ def test_odd_rows_and_groups_of_items(spark):
     ]
     assert remove_items(docs.limit(0), items).count() == 0
     assert remove_items(docs, items.limit(0)).count() == docs.count()
+
+
+def test_each_job_searches_one_group_of_items(spark):
+    items = spark.createDataFrame([(i, f"word{i} and more") for i in range(4)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so word0 and more or word3 and more"), (2, "none")], "doc_id long, text string")
+    found = find_items(docs, items, automaton_words=3)
+    assert found._jdf.queryExecution().analyzed().toString().count("search(") == 1
+    assert sorted((r.doc_id, r.benchmark.hit, r.benchmark["items"]) for r in found.collect()) == [(1, 6, ["0", "3"]), (2, 0, [])]
