@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from sensorlake.llm.curriculum import cycled_schedule, plan_mix
 from sensorlake.llm.decontamination import find_items
 from sensorlake.llm.fingerprints import near_copy_groups
+from sensorlake.llm.language_profiles import language_of, learn_profiles
 from sensorlake.llm.ngram_model import score_texts
 from sensorlake.llm.quality_rules import first_rule, measures, text_counts, train_rules
 from sensorlake.llm.repeated_bytes import remove_repeated_bytes
 from sensorlake.llm.sentence_spans import remove_repeated_passages
 from sensorlake.llm.token_counts import lines, section_tokens
+from sensorlake.llm.tokenizer_alignment import align_tokens
 from sensorlake.llm.toxicity import toxicity_score, train_toxicity
 from sensorlake.session import materialize
 from sensorlake.sources.tables import read_table
@@ -123,3 +125,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return near_copy_groups(docs).select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: how the tokens of a byte-level and a word-piece tokenizer lie to each other."""
+    return align_tokens(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: the language of its text. One fold of the documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = fold(F.col("doc_id")) == 0
+    found = language_of(learn_profiles(docs.where(~held_out)), F.col("text")).alias("found")
+    return docs.select("doc_id", held_out.alias("held_out"), found).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )

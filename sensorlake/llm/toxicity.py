@@ -132,7 +132,8 @@ def _fit(texts: list[np.ndarray], toxic: np.ndarray, known: np.ndarray, language
     filters = draw.normal(0, 0.3, (SIZE, FILTERS * sum(WIDTHS))).astype(np.float32)
     filters[0] = np.abs(filters[0]) + 0.2
     pooled = FILTERS * len(WIDTHS)
-    prior = np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))
+    # Texts count as harmless until labels say otherwise.
+    prior = np.log((toxic.sum() + 1) / max(len(toxic) - toxic.sum() + 1, 2))
     net = Network(
         known, words, filters, np.full(pooled, -0.5, np.float32), np.full(pooled, 0.3, np.float32), float(prior),
         languages, np.zeros(len(COMMON_WORDS) + 1),
