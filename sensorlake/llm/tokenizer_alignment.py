@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,13 @@ from sensorlake.session import materialize
 BYTE_LEVEL = "byte_bpe_50k.json"
 WORD_PIECES = "piece_bpe_32k.model"
 #: Characters of text in one block; a longer document makes a larger one.
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 3_000_000
 #: A worker forgets its pieces once they are this many, or their characters this many times 40.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 
 #: A space between two characters that neither tokenizer takes for white space.
 _CUT = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
+_PLAIN = re.compile(r"[\w!-~](.*[\w!-~])?\Z", re.DOTALL)
 
 
 def cut_pieces(text: str) -> list[str]:
@@ -55,11 +57,10 @@ def _byte_level_bytes(vocabulary: dict[str, int]) -> list[bytes]:
     return tokens
 
 
-def _within(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Running sums of ``sizes`` that start anew with each piece, which has ``counts`` of them."""
-    total = np.cumsum(sizes)
-    before = np.append(0, total)[np.cumsum(counts) - counts]
-    return total - np.repeat(before, counts)
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Each number once, in order; by sorting, which is faster here than the hashing of ``np.unique``."""
+    numbers = np.sort(numbers)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])[: len(numbers)]]
 
 
 def _slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -88,7 +89,8 @@ class Aligner:
             for i, name in enumerate(map(self.second.id_to_piece, pieces))
         ]
         self.lengths = [np.array([*map(len, tokens)]) for tokens in (self.first_bytes, self.second_bytes)]
-        self.names = [str(i) for i in range(max(len(self.first_bytes), self.second_ids))]
+        # Each id as text, with what can follow it.
+        self.written = [f"{i}{after}" for i in range(max(len(self.first_bytes), self.second_ids)) for after in (",", "|", ";", "")]
         self.forget()
 
     def forget(self) -> None:
@@ -105,54 +107,54 @@ class Aligner:
         if len(self.places) > REMEMBERED_PIECES or self.characters > 40 * REMEMBERED_PIECES:
             self.forget()
         places = self.places
-        known = len(places)
-        found = [[places.setdefault(piece, len(places)) for piece in cut_pieces(text)] for text in texts]
-        new = list(places)[known:]
-        for start in range(0, len(new), 50_000):
-            self._align(new[start : start + 50_000])
-        return found
-
-    def _encode_first(self, raw: list[bytes], pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bool]]:
-        """Ids, how many for each piece, where each token ends in the piece's bytes, and whether the bytes are the piece's."""
-        encoded = self.first.encode_batch([" " + p for p in pieces], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        counts = np.array([*map(len, ids)])
-        flat = np.fromiter(chain.from_iterable(ids), np.int64)
-        starts, ends = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in encoded)), np.int64).reshape(-1, 2).T
-        # Characters before each piece in all pieces together, and the bytes before each character.
-        data = np.frombuffer(b"".join(raw), np.uint8)
+        cut = [cut_pieces(text) for text in texts]
+        new = set(chain.from_iterable(cut)).difference(places)
+        # Those with white space at an end would run together with others.
+        plain = [p for p in new if _PLAIN.match(p)]
+        for start in range(0, len(plain), 20_000):
+            self._align(plain[start : start + 20_000])
+        for piece in new:
+            if piece not in places:
+                self._align([piece])
+        return [[*map(places.__getitem__, pieces)] for pieces in cut]
+
+    def _first_tokens(self, text: str, raw: bytes) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids, and where each token ends in the bytes of the text; None if the tokens' bytes are others."""
+        encoded = self.first.encode(text, add_special_tokens=False)
+        if b"".join(map(self.first_bytes.__getitem__, encoded.ids)) != raw:
+            return None
+        ids = np.array(encoded.ids, np.int64)
+        starts, ends = np.fromiter(chain.from_iterable(encoded.offsets), np.int64).reshape(-1, 2).T
+        data = np.frombuffer(raw, np.uint8)
         byte_of = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        characters, sizes = np.array([len(p) + 1 for p in pieces]), np.array([*map(len, raw)])
-        shift = np.repeat(np.cumsum(characters) - characters, counts)
-        coarse = byte_of[shift + ends] - np.repeat(np.cumsum(sizes) - sizes, counts)
         # A token that ends inside a character has that character in common with the next one.
-        inside = np.append((shift + starts)[1:] < (shift + ends)[:-1], False)
-        fine = _within(self.lengths[0][flat], counts)
-        own = [b"".join(map(self.first_bytes.__getitem__, i)) == r for i, r in zip(ids, raw, strict=True)]
-        return flat, counts, np.where(inside, fine, coarse), own
-
-    def _encode_second(self, raw: list[bytes], pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bool]]:
-        encoded = self.second.encode(pieces, return_type="proto", num_threads=1)
-        tokens = [[(t.id, t.end) for t in e.pieces] for e in encoded]
-        counts = np.array([*map(len, tokens)])
-        flat, ends = np.fromiter(chain.from_iterable(chain.from_iterable(tokens)), np.int64).reshape(-1, 2).T
-        fine = _within(self.lengths[1][flat], counts)
-        own = [b"".join([self.second_bytes[i] for i, _ in t]) == r for t, r in zip(tokens, raw, strict=True)]
-        # The places don't count the space before each piece.
-        return flat, counts, np.where(self.is_byte[flat], fine, ends + 1), own
+        inside = np.append(starts[1:] < ends[:-1], False)
+        return ids, np.where(inside, np.cumsum(self.lengths[0][ids]), byte_of[ends])
+
+    def _second_tokens(self, text: str, raw: bytes) -> tuple[np.ndarray, np.ndarray] | None:
+        """The same, for a text without the space that this tokenizer puts before it."""
+        tokens = self.second.encode(text, return_type="proto", num_threads=1).pieces
+        ids = [*map(attrgetter("id"), tokens)]
+        if b"".join(map(self.second_bytes.__getitem__, ids)) != raw:
+            return None
+        ids, ends = np.array(ids, np.int64), np.fromiter(map(attrgetter("end"), tokens), np.int64, len(ids))
+        return ids, np.where(self.is_byte[ids], np.cumsum(self.lengths[1][ids]), ends + 1)
 
     def _align(self, pieces: list[str]) -> None:
-        raw = [b" " + p.encode() for p in pieces]
-        a, n_a, a_ends, a_own = self._encode_first(raw, pieces)
-        b, n_b, b_ends, b_own = self._encode_second(raw, pieces)
-        valid = np.array(a_own) & np.array(b_own)
-        # Only pieces that both reproduce are aligned; for the others nothing is kept.
-        keep_a, keep_b = np.repeat(valid, n_a), np.repeat(valid, n_b)
-        a, a_ends, b, b_ends = a[keep_a], a_ends[keep_a], b[keep_b], b_ends[keep_b]
-        n_a, n_b, sizes = n_a * valid, n_b * valid, np.array([*map(len, raw)]) * valid
+        """Encode new pieces in one go, which gives the tokens of each, and note what each consists of."""
+        text = " ".join(pieces)
+        raw = b" " + text.encode()
+        first, second = self._first_tokens(" " + text, raw), self._second_tokens(text, raw)
+        valid = first is not None and second is not None
+        if not valid and len(pieces) > 1:
+            for half in (pieces[: len(pieces) // 2], pieces[len(pieces) // 2 :]):
+                self._align(half)
+            return
+        (a, a_ends), (b, b_ends) = (first, second) if valid else ((np.zeros(0, np.int64),) * 2,) * 2
+        sizes = np.array([len(p.encode()) + 1 for p in pieces]) * valid
         start = np.cumsum(sizes) - sizes
-        a_ends, b_ends = a_ends + np.repeat(start, n_a), b_ends + np.repeat(start, n_b)
-        shared = np.intersect1d(a_ends, b_ends)
+        n_a, n_b = (np.diff(np.searchsorted(ends, np.append(start, sizes.sum()), "right")) for ends in (a_ends, b_ends))
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
         n_groups = np.diff(np.searchsorted(shared, np.append(start, sizes.sum()), "right"))
 
         low = np.searchsorted(b_ends, np.append(0, a_ends[:-1]), "right")
@@ -166,12 +168,12 @@ class Aligner:
         order = np.argsort(side, kind="stable")
         side = np.append(side[order], -1)
         after = np.where(side[1:] == side[:-1], 0, np.where(side[1:] // 2 == side[:-1] // 2, 1, 2))
-        after[np.cumsum(n_a + n_b)[valid] - 1] = 3
-        ids = np.concatenate([a, b])[order].tolist()
-        written = [self.names[i] + (",", "|", ";", "")[k] for i, k in zip(ids, after.tolist(), strict=True)]
+        after[np.cumsum(n_a + n_b)[n_a > 0] - 1] = 3
+        written = [*map(self.written.__getitem__, (4 * np.concatenate([a, b])[order] + after).tolist())]
         bounds = np.append(0, np.cumsum(n_a + n_b)).tolist()
         self.groups += ["".join(written[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-        self.valid = np.append(self.valid, valid)
+        self.places.update(zip(pieces, range(len(self.places), len(self.places) + len(pieces)), strict=True))
+        self.valid = np.append(self.valid, np.full(len(pieces), valid))
         self.link_starts = np.append(self.link_starts, len(self.links) + np.cumsum(n_links) - n_links)
         self.links = np.append(self.links, links)
         self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups, n_links], 1)])
@@ -233,10 +235,10 @@ def _block(aligner: Aligner, texts: list[str | None]) -> dict:
     pairs, links = np.unique(aligner.links[_slices(aligner.link_starts[own], n_links)], return_inverse=True)
     link_ends = np.cumsum(n_links)
     # A text counts once for each pair, however often the pair is linked there.
-    once = np.unique(text * max(len(own), 1) + piece)
+    once = _distinct(text * max(len(own), 1) + piece)
     once_text, once_piece = once // max(len(own), 1), once % max(len(own), 1)
     held = links[_slices(link_ends[once_piece] - n_links[once_piece], n_links[once_piece])]
-    held = np.unique(np.repeat(once_text, n_links[once_piece]) * max(len(pairs), 1) + held) % max(len(pairs), 1)
+    held = _distinct(np.repeat(once_text, n_links[once_piece]) * max(len(pairs), 1) + held) % max(len(pairs), 1)
     sizes = [np.bincount(text, aligner.sizes[own, k][piece], len(texts)).astype(np.int64) for k in range(4)]
     digest = lambda pieces: hashlib.sha256(";".join(map(aligner.groups.__getitem__, pieces)).encode()).hexdigest()
     return dict(zip(("n_a", "n_b", "n_groups", "n_links"), sizes, strict=True)) | {
@@ -274,6 +276,7 @@ def _blocks(docs: DataFrame, files: tuple[str, bytes]) -> DataFrame:
                     [pa.array([number], pa.int64()), _one(some.column(0), some.column(0).type), *columns], ["block", "ids", *found]
                 )
                 row, number = end, number + 1
+        aligner.forget()
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text").mapInArrow(build, f"block long, ids array<{kind}>, {_BLOCK}")
