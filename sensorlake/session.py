@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,8 +63,8 @@ def version_name() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest complete ``version=<name>`` folder under ``root`` (by name), or None.
+def _versions(spark: SparkSession, root: str) -> Iterator[str]:
+    """The complete ``version=<name>`` folders under ``root``, newest first by name.
 
     A folder without the mark that Spark leaves after a finished write is passed over.
     """
@@ -71,12 +72,21 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
+        return
     names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
     for name in sorted((n for n in names if n.startswith("version=")), reverse=True):
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
-            return f"{root.rstrip('/')}/{name}"
-    return None
+            yield f"{root.rstrip('/')}/{name}"
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version under ``root``, or None."""
+    return next(_versions(spark, root), None)
+
+
+def finished_versions(spark: SparkSession, root: str) -> list[str]:
+    """All complete versions under ``root``."""
+    return list(_versions(spark, root))
 
 
 def work_path(spark: SparkSession, label: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.schema import TIMESTAMP
-from sensorlake.session import latest_version, version_name
+from sensorlake.session import finished_versions, latest_version, version_name
 
 
 @dataclass
@@ -68,7 +68,7 @@ def read_marks(spark, marks_path: str) -> DataFrame:
 
 
 def read_loaded(spark, raw_path: str, marks_path: str) -> DataFrame:
-    """All rows under ``raw_path`` that runs loaded whose mark was stored."""
-    done = spark.read.parquet(marks_path).where("attempt IS NOT NULL").select("attempt").distinct()
+    """All rows under ``raw_path`` that runs loaded whose mark was stored completely."""
+    done = spark.read.parquet(*finished_versions(spark, marks_path)).where("attempt IS NOT NULL").select("attempt").distinct()
     rows = spark.read.parquet(raw_path)
     return rows.join(done, rows["attempt"].cast("string") == done["attempt"], "left_semi").drop("attempt")
