@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the usual byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_SPACE = re.compile(r"\s{10000,}")
 _encoders: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
 
 
@@ -38,6 +40,20 @@ def _encoder(vocabulary: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return _encoders[key]
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text. Very long white space, on which the splitting pattern fails, is encoded apart.
+
+    The pattern takes white space up to its last character as one piece, or whole at the end
+    of a text, so what stands before and after that piece can be encoded on its own.
+    """
+    tokens, start = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        tokens += encoding.encode_ordinary(text[start : space.start()]) + encoding._encode_single_piece(text[space.start() : end])
+        start = end
+    return tokens + encoding.encode_ordinary(text[start:])
+
+
 def attribute(lengths: np.ndarray, sections: np.ndarray, rule: str) -> np.ndarray:
     """Tokens of each section, from the lengths in bytes of the tokens and of the sections, both in order.
 
@@ -83,7 +99,7 @@ def section_tokens(sections: Column, vocabulary: str | None = None, rule: str =
         totals, counts = [], [np.zeros(0)]
         for start, end in zip(bounds[:-1], bounds[1:], strict=True):
             text = b"".join(parts[start:end].to_pylist()).decode()
-            tokens = token_bytes[encoding.encode_ordinary(text)] if text else np.zeros(0, np.int64)
+            tokens = token_bytes[encode(encoding, text)] if text else np.zeros(0, np.int64)
             totals.append(len(tokens))
             counts.append(attribute(tokens, lengths[start:end], rule))
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(counts)))

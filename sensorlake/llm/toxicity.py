@@ -84,6 +84,8 @@ class Network:
     def pooled(self, spaced: np.ndarray, starts: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's value at each place, and its highest one in each text."""
         values = _slide(parts, spaced)
+        # A filter that starts in a gap could end in the next text.
+        values[spaced[: len(values)] == 0] = -np.inf
         return values, np.maximum.reduceat(values, starts, axis=0)
 
     def logits(self, spaced: np.ndarray, starts: np.ndarray, parts: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.llm.toxicity import toxicity_score, train_toxicity
+from sensorlake.llm.toxicity import FILTERS, WIDTHS, _joined, _spaced, toxicity_score, train_network, train_toxicity
 
 
 def test_held_out_accuracy_and_odd_rows(spark):
@@ -24,3 +25,21 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= s < 0.5 for s in scores) and len(set(scores[:3])) == 1
     untrained = toxicity_score(train_toxicity(docs, labels.limit(0)))
     assert docs.where(untrained("text") >= 0.5).count() == 0
+
+
+def test_table_lookup_equals_plain_convolution():
+    draw = np.random.default_rng(5)
+    texts = [draw.integers(0, 40, n).astype(np.int32) for n in (1, 2, 9, 30) * 10]
+    net = train_network(texts, np.arange(len(texts)) % 3 == 0)
+    row_of, parts = net.tables()
+    rows = [row_of[t] for t in texts]
+    found = net.logits(*_spaced(*_joined(rows)), parts)
+    for own, logit in zip(rows, found, strict=True):
+        padded, column, tops = np.concatenate([net.words[own], np.zeros((max(WIDTHS) - 1, net.words.shape[1]))]), 0, []
+        for width in WIDTHS:
+            kernels = net.filters[:, column : column + width * FILTERS].reshape(-1, width, FILTERS)
+            places = [sum(padded[at + j] @ kernels[:, j] for j in range(width)) for at in range(len(own))]
+            tops.append(np.max(places, axis=0))
+            column += width * FILTERS
+        plain = np.maximum(np.concatenate(tops) + net.shift, 0) @ net.weights + net.bias
+        assert logit == pytest.approx(plain, abs=1e-4)
