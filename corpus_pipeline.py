@@ -41,8 +41,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that stand elsewhere already; documents of which nothing is left go."""
-    cut = remove_repeated_passages(docs)
-    return _with_text_lengths(docs, cut.where((F.col("removed_words") == 0) | F.col("text").rlike(r"\S")))
+    # The count of cut words has the name of a column that the documents may have as well.
+    cut = remove_repeated_passages(docs.withColumnRenamed("removed_words", "_own_removed_words"))
+    left = cut.where((F.col("removed_words") == 0) | F.col("text").rlike(r"\S")).drop("removed_words")
+    return _with_text_lengths(docs, left.withColumnRenamed("_own_removed_words", "removed_words"))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
