@@ -31,14 +31,17 @@ def join_as_of(
     """
     stretch = _stretch(F.col(ts), stretch_hours).alias("_stretch")
     found = F.struct(F.col(ts).alias("_at"), *[F.col(v).alias(f"_{i}") for i, v in enumerate(values)])
-    given = right.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(F.col(key).alias("_key"), F.col(ts).alias("_ts"), stretch, found.alias("_found"))
+    given = right.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(ts).alias("_ts"), stretch, found.alias("_found")
+    )
     row = F.struct(*[F.col(f"`{c}`") for c in left.columns]).alias("_row")
     asked = left.select(F.col(key).alias("_key"), F.col(ts).alias("_ts"), stretch, row)
 
     latest = given.groupBy("_key", "_stretch").agg(F.max("_found").alias("_latest"))
     stretches = asked.select("_key", "_stretch").distinct().unionByName(latest, allowMissingColumns=True)
     before = Window.partitionBy("_key").orderBy("_stretch").rangeBetween(Window.unboundedPreceding, -1)
-    handed_on = stretches.withColumn("_before", F.max("_latest").over(before)).groupBy("_key", "_stretch").agg(F.max("_before").alias("_before"))
+    handed_on = stretches.withColumn("_before", F.max("_latest").over(before))
+    handed_on = handed_on.groupBy("_key", "_stretch").agg(F.max("_before").alias("_before"))
 
     up_to_now = Window.partitionBy("_key", "_stretch").orderBy("_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     both = asked.unionByName(given, allowMissingColumns=True)
@@ -59,4 +62,5 @@ def join_intervals(points: DataFrame, intervals: DataFrame, key: str, at: str, s
     a null key or time match nothing. Columns other than the key need different names.
     """
     days = intervals.withColumn("_day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
-    return points.withColumn("_day", F.to_date(at)).join(days, [key, "_day"]).where(F.col(at).between(F.col(start), F.col(end))).drop("_day")
+    same_day = points.withColumn("_day", F.to_date(at)).join(days, [key, "_day"])
+    return same_day.where(F.col(at).between(F.col(start), F.col(end))).drop("_day")

@@ -51,7 +51,10 @@ def trailing_profile(summaries: DataFrame, days: int = 30, quantiles: Sequence[f
         F.hll_sketch_estimate(F.hll_union_agg("sensors")).alias("sensors"),
         F.kll_merge_agg_double("values", QUANTILE_SIZE).alias("_values"),
     )
-    at = [F.when(F.col("_n") > 0, F.kll_sketch_get_quantile_double("_values", F.lit(q))).alias(f"p{round(100 * q):02}") for q in quantiles]
+    at = [
+        F.when(F.col("_n") > 0, F.kll_sketch_get_quantile_double("_values", F.lit(q))).alias(f"p{round(100 * q):02}")
+        for q in quantiles
+    ]
     return merged.where(F.col("_nearest") == 0).select(READING_TYPE, DATE, "n_readings", "sensors", *at)
 
 

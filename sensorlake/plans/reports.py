@@ -51,12 +51,13 @@ def outage_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _usable(read_readings(spark, data_dir).unionByName(lines), registry).where(F.col(farms.FARM_ID).isNotNull())
     # Outages consist of whole hours, so sums of hours are matched instead of single readings.
     value = F.col("calibrated_value")
-    hours = rows.groupBy(farms.FARM_ID, F.col(SENSOR_ID).alias("_other"), READING_TYPE, F.date_trunc("hour", TIMESTAMP).cast("timestamp_ntz").alias("_hour")).agg(
+    hour = F.date_trunc("hour", TIMESTAMP).cast("timestamp_ntz").alias("_hour")
+    hours = rows.groupBy(farms.FARM_ID, F.col(SENSOR_ID).alias("_other"), READING_TYPE, hour).agg(
         F.count(value).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"), F.sum(value).alias("_sum")
     )
     outages = materialize(sensor_outages(spark, data_dir).select(SENSOR_ID, farms.FARM_ID, "first_hour", "last_hour"), "outages")
-    meanwhile = join_intervals(hours, outages, farms.FARM_ID, "_hour", "first_hour", "last_hour").where(F.col("_other") != F.col(SENSOR_ID))
-    measured = meanwhile.groupBy(SENSOR_ID, "first_hour", READING_TYPE).agg(
+    meanwhile = join_intervals(hours, outages, farms.FARM_ID, "_hour", "first_hour", "last_hour")
+    measured = meanwhile.where(F.col("_other") != F.col(SENSOR_ID)).groupBy(SENSOR_ID, "first_hour", READING_TYPE).agg(
         F.sum("_n").alias("n_readings"), F.min("_min").alias("min_value"), F.max("_max").alias("max_value"),
         (F.sum("_sum") / F.sum("_n")).alias("avg_value"),
     )

@@ -39,7 +39,10 @@ def _type_name(kind: pa.DataType) -> str:
     """The name of the type that Spark gives a column of a Parquet file."""
     if pa.types.is_timestamp(kind):
         return "timestamp" if kind.tz else "timestamp_ntz"
-    names = {pa.float64(): "double", pa.float32(): "float", pa.int64(): "bigint", pa.int32(): "int", pa.date32(): "date", pa.bool_(): "boolean"}
+    names = {
+        pa.float64(): "double", pa.float32(): "float", pa.int64(): "bigint", pa.int32(): "int",
+        pa.date32(): "date", pa.bool_(): "boolean",
+    }
     return names.get(kind, "string")
 
 
@@ -64,7 +67,7 @@ def read_footers(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
 
     kind = f"{FILE_NAME} string, fields array<struct<name: string, type: string>>"
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    there = listed.select("path", relative_file_name(root).alias(FILE_NAME)).join(files.select(FILE_NAME).distinct(), FILE_NAME, "left_semi")
+    there = listed.select("path", relative_file_name(root).alias(FILE_NAME)).join(files, FILE_NAME, "left_semi")
     parts = [spark.createDataFrame([], kind)]
     for paths in _batches(there.select("path")):
         contents = spark.read.format("binaryFile").load(paths).select(relative_file_name(root).alias(FILE_NAME), "content")
@@ -123,7 +126,8 @@ def incomplete_files(spark: SparkSession, root: str, files: DataFrame, rows: Dat
     digest = F.max(F.xxhash64(*rows.columns)).alias("_digest")
     loaded = rows.groupBy(FILE_NAME).agg(F.count(F.lit(1)).alias("n_loaded"), digest).where("_digest IS NOT NULL").drop("_digest")
     count = F.count(F.lit(1)).alias("n_rows")
-    parts = [read_delivery_files(spark, root, batch).groupBy(FILE_NAME).agg(count) for batch in _batches(files.select(FILE_NAME).dropna().distinct())]
+    names = files.select(FILE_NAME).dropna().distinct()
+    parts = [read_delivery_files(spark, root, batch).groupBy(FILE_NAME).agg(count) for batch in _batches(names)]
     stated = reduce(DataFrame.union, parts, spark.createDataFrame([], f"{FILE_NAME} string, n_rows long"))
-    compared = files.select(FILE_NAME).distinct().join(stated, FILE_NAME, "left").join(loaded, FILE_NAME, "left").fillna(0, ["n_loaded"])
+    compared = names.join(stated, FILE_NAME, "left").join(loaded, FILE_NAME, "left").fillna(0, ["n_loaded"])
     return compared.where(F.col("n_rows").isNull() | (F.col("n_loaded") < F.col("n_rows")))

@@ -17,7 +17,9 @@ from sensorlake.session import latest_version, materialize, version_name
 
 #: After a batch: its number and rows, the last arrival, and the latest time in that one and in all before it.
 _RECORD = "batch long, rows string, arrival timestamp, own timestamp_ntz, before timestamp_ntz"
-LATE_SCHEMA = T.StructType([*DELIVERED_SCHEMA.fields, T.StructField("max_seen", T.TimestampNTZType()), T.StructField("lateness_hours", T.DoubleType())])
+LATE_SCHEMA = T.StructType(
+    [*DELIVERED_SCHEMA.fields, T.StructField("max_seen", T.TimestampNTZType()), T.StructField("lateness_hours", T.DoubleType())]
+)
 
 
 def _seconds(ts: Column) -> Column:
@@ -74,7 +76,8 @@ def list_late_rows(stream: DataFrame, sink: str, checkpoint: str, lateness_hours
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         last = _last_record(spark, sink, number)
-        arrivals = materialize(batch.where(F.col(INGESTED_AT).isNotNull()).groupBy(INGESTED_AT).agg(F.max(TIMESTAMP).alias("top")), "arrivals")
+        arrived = batch.where(F.col(INGESTED_AT).isNotNull())
+        arrivals = materialize(arrived.groupBy(INGESTED_AT).agg(F.max(TIMESTAMP).alias("top")), "arrivals")
         hour_end = F.date_trunc("hour", TIMESTAMP).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
         behind = (_seconds(F.col("max_seen")) - _seconds(hour_end)) / 3600
         late = batch.join(_seen_before(arrivals, last), INGESTED_AT).withColumn("lateness_hours", behind)
