@@ -3,6 +3,7 @@
 from sensorlake.functions.expressions import (
     anomaly_flag,
     calibrated_value,
+    epoch_seconds,
     hour_start,
     is_missing,
     iso_text,
@@ -14,6 +15,7 @@ from sensorlake.functions.expressions import (
 __all__ = [
     "anomaly_flag",
     "calibrated_value",
+    "epoch_seconds",
     "hour_start",
     "is_missing",
     "iso_text",

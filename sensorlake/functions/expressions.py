@@ -153,3 +153,9 @@ def parse_decimal_text(text: str | Column) -> tuple[Column, Column]:
     )
     ok = empty | is_nan | is_num
     return value, ok
+
+
+def epoch_seconds(ts: str | Column) -> Column:
+    """Seconds since 1970 of a time without a zone, with their fraction, whatever the session's zone."""
+    ts = _col(ts)
+    return F.unix_date(F.to_date(ts)) * 86400.0 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts).cast("double")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlake.functions import epoch_seconds
 from sensorlake.schema import DELIVERED_SCHEMA, INGESTED_AT, TIMESTAMP
 from sensorlake.session import latest_version, materialize, version_name
 
@@ -22,11 +23,6 @@ LATE_SCHEMA = T.StructType(
 )
 
 
-def _seconds(ts: Column) -> Column:
-    """Seconds since 1970 of a time without a zone, with their fraction."""
-    return F.unix_date(F.to_date(ts)) * 86400.0 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts).cast("double")
-
-
 def _seen_before(arrivals: DataFrame, last: dict | None) -> DataFrame:
     """For each arrival of a batch, the latest time in all earlier ones.
 
@@ -79,7 +75,7 @@ def list_late_rows(stream: DataFrame, sink: str, checkpoint: str, lateness_hours
         arrived = batch.where(F.col(INGESTED_AT).isNotNull())
         arrivals = materialize(arrived.groupBy(INGESTED_AT).agg(F.max(TIMESTAMP).alias("top")), "arrivals")
         hour_end = F.date_trunc("hour", TIMESTAMP).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
-        behind = (_seconds(F.col("max_seen")) - _seconds(hour_end)) / 3600
+        behind = (epoch_seconds(F.col("max_seen")) - epoch_seconds(hour_end)) / 3600
         late = batch.join(_seen_before(arrivals, last), INGESTED_AT).withColumn("lateness_hours", behind)
         name = f"{number:012}-{version_name()}"
         late.where(F.col("lateness_hours") >= lateness_hours).select(*LATE_SCHEMA.names).write.parquet(f"{sink}/rows/{name}")
