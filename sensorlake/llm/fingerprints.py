@@ -3,8 +3,10 @@
 A vantage point splits fingerprints into those within a radius and those beyond it. By the
 triangle inequality, two fingerprints on different sides can only be close if both lie near
 the border, so the near side's border is copied to the far side and every close pair meets
-in some leaf. The upper levels deal the fingerprints out to tasks; each task then goes on
-splitting its own share, and compares all pairs only in small leaves.
+in some leaf. One tree over all fingerprints would copy each of them more often the more there
+are. So they are first dealt out to tasks by blocks of their bits, which takes the same few
+copies at every size. Each task builds a tree of its own share, and compares all pairs only in
+small leaves.
 """
 
 from __future__ import annotations
@@ -76,32 +78,58 @@ def _border(values: np.ndarray, max_bits: int) -> tuple[np.uint64, int] | None:
     return best
 
 
-class ShardTree:
-    """The upper levels of a vantage-point tree, chosen on a sample: deals fingerprints to shards."""
+class Shards:
+    """Deals fingerprints to shards so that each close pair meets in at least one.
 
-    def __init__(self, sample: np.ndarray, rows: float, shard_rows: int, max_bits: int):
-        """``rows``: how many fingerprints the sample stands for."""
-        self.max_bits, self.shards = max_bits, 0
-        self.root = self._grow(sample, rows / max(len(sample), 1) / shard_rows)
+    Fingerprints within ``max_bits`` of each other agree on at least one of ``max_bits + 1`` blocks of
+    bits. So each one goes to one shard for each block, by the value of its bits there, however many
+    fingerprints there are. A shard that a sample shows to be crowded is split by the upper levels of
+    a vantage-point tree.
+    """
 
-    def _grow(self, sample: np.ndarray, weight: float):
-        border = _border(sample, self.max_bits) if len(sample) * weight > 1 and len(sample) >= 16 else None
+    def __init__(self, sample: np.ndarray, rows: int, shard_rows: int, max_bits: int):
+        """``rows``: how many fingerprints the sample stands for."""
+        self.max_bits = max_bits
+        self.buckets = min(max(1, -(-rows // shard_rows)), 2**16)
+        edges = np.linspace(0, 64, (max_bits + 1 if self.buckets > 1 else 1) + 1).astype(np.uint64)
+        self.blocks = list(zip(edges[:-1], np.diff(edges), strict=True))
+        self.shards = self.buckets * len(self.blocks)
+        self.trees = {}
+        crowded = max(16, 2 * shard_rows * len(sample) / max(rows, 1))
+        for block in range(len(self.blocks)):
+            found = self._shard(sample, block)
+            for shard in np.flatnonzero(np.bincount(found.astype(int)) > crowded):
+                self.trees[int(shard)] = self._grow(sample[found == shard], crowded)
+
+    def _shard(self, values: np.ndarray, block: int) -> np.ndarray:
+        start, width = self.blocks[block]
+        bits = values >> start & np.uint64(2 ** int(width) - 1)
+        return (bits % np.uint64(self.buckets)).astype(np.int64) + block * self.buckets
+
+    def _grow(self, sample: np.ndarray, crowded: float):
+        border = _border(sample, self.max_bits) if len(sample) > crowded else None
         if border is None:
             self.shards += 1
             return self.shards - 1
         inner, outer = _sides(sample, *border, self.max_bits)
-        return (*border, self._grow(sample[inner], weight), self._grow(sample[outer], weight))
-
-    def deal(self, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that gets some of the values, with those values."""
-        todo = [(self.root, values)]
+        return (*border, self._grow(sample[inner], crowded), self._grow(sample[outer], crowded))
+
+    def deal(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Shards with the values dealt to them, as two arrays of the same length each time."""
+        for block in range(len(self.blocks)):
+            shards = self._shard(values, block)
+            split = np.isin(shards, list(self.trees))
+            yield shards[~split], values[~split]
+            for shard in np.unique(shards[split]):
+                yield from self._descend(self.trees[int(shard)], values[shards == shard])
+
+    def _descend(self, tree, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        todo = [(tree, values)]
         while todo:
             node, some = todo.pop()
-            if not len(some):
-                continue
             if isinstance(node, int):
-                yield node, some
-            else:
+                yield np.full(len(some), node), some
+            elif len(some):
                 point, radius, near, far = node
                 inner, outer = _sides(some, point, radius, self.max_bits)
                 todo += [(near, some[inner]), (far, some[outer])]
@@ -141,21 +169,20 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, shard_r
     """For the distinct long values in ``fingerprint``: those tied to a lesser one, as (node, least).
 
     Values are tied if they differ in at most ``max_bits`` bits, directly or by steps.
-    Borders between shards are chosen on a sample of ``SAMPLE_ROWS`` values, which bears on
-    speed only: every value is dealt out, and no close pair is lost.
+    ``max_bits`` must be below 64. Crowded shards are found, and the borders within them chosen, on a
+    sample of ``SAMPLE_ROWS`` values, which bears on speed only: every value is dealt out, and no
+    close pair is lost.
     """
     rows = fingerprints.count()
     share = min(1.0, SAMPLE_ROWS / max(rows, 1))
     sample = fingerprints.sample(share, seed=1).limit(2 * SAMPLE_ROWS) if share < 1 else fingerprints
     chosen = np.array([r[0] for r in sample.collect()], np.int64).view(np.uint64)
-    tree = ShardTree(np.sort(chosen), rows, shard_rows, max_bits)
+    shards = Shards(np.sort(chosen), rows, shard_rows, max_bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, values in tree.deal(np.asarray(batch.column(0)).view(np.uint64)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(values), shard)), pa.array(values.view(np.int64))], ["shard", "fingerprint"]
-                )
+            for shard, values in shards.deal(np.asarray(batch.column(0)).view(np.uint64)):
+                yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(values.view(np.int64))], ["shard", "fingerprint"])
 
     def tie(table: pa.Table) -> pa.Table:
         values = np.sort(np.asarray(table.column("fingerprint")))
@@ -163,8 +190,8 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, shard_r
         tied = first != np.arange(len(values))
         return pa.table({"a": values[tied], "b": values[first[tied]]})
 
-    shards = fingerprints.select("fingerprint").mapInArrow(deal, "shard long, fingerprint long")
-    return connected_components(shards.groupBy("shard").applyInArrow(tie, "a long, b long"))
+    dealt = fingerprints.select("fingerprint").mapInArrow(deal, "shard long, fingerprint long")
+    return connected_components(dealt.groupBy("shard").applyInArrow(tie, "a long, b long"))
 
 
 def _fingerprinted(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:

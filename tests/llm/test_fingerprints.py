@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import fingerprints
 from sensorlake.llm.components import connected_components
-from sensorlake.llm.fingerprints import close_groups, drop_near_copies, link_fingerprints, near_copy_groups
+from sensorlake.llm.fingerprints import Shards, close_groups, drop_near_copies, link_fingerprints, near_copy_groups
 
 
 def brute_force(values, max_bits):
@@ -41,6 +41,30 @@ def test_sharded_links_equal_brute_force(spark):
     assert {r.node: r.least for r in found.collect()} == {v: m for v, m in least.items() if v != m}
 
 
+def test_copies_do_not_grow_with_the_number_of_fingerprints():
+    values = np.random.default_rng(5).integers(0, 2**64, 200_000, dtype=np.uint64)
+    for n in (2_000, 20_000, 200_000):
+        dealt = list(Shards(values[: min(n, 10_000)], n, 1_000, 3).deal(values[:n]))
+        assert sum(len(some) for _, some in dealt) == 4 * n
+        assert np.bincount(np.concatenate([shard for shard, _ in dealt])).max() < 2_000
+
+
+def test_crowded_blocks_are_split_without_losing_pairs():
+    # The lowest 16 bits are the same in all, so that one block sends them all to one shard.
+    values = clustered_values(4_000, seed=6).view(np.uint64) >> np.uint64(16) << np.uint64(16)
+    values = np.unique(values)
+    shards = Shards(values, len(values), 200, 3)
+    members = {}
+    for shard, some in shards.deal(values):
+        for s, v in zip(shard.tolist(), some.tolist(), strict=True):
+            members.setdefault(s, set()).add(v)
+    assert shards.trees and max(map(len, members.values())) < len(values)
+    i, j = np.nonzero(np.triu(np.bitwise_count(values[:, None] ^ values) <= 3, 1))
+    assert len(i) > 100
+    close = {(int(values[a]), int(values[b])) for a, b in zip(i, j, strict=True)}
+    assert all(any(a in m and b in m for m in members.values()) for a, b in close)
+
+
 def test_components_of_long_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (1, 0), (200, 201)]
     found = {r.node: r.least for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
