@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import farms
 from sensorlake.operators.calibration import calibrate, flag_anomalies
 from sensorlake.operators.clean import drop_duplicates, drop_missing
+from sensorlake.operators.hourly import hourly_series
 from sensorlake.operators.matching import join_as_of, join_intervals
 from sensorlake.operators.summaries import subtotals, summarize_days, trailing_profile
 from sensorlake.plans.enrichment import DAILY_AVERAGE_SQL
@@ -44,6 +45,12 @@ def vapour_pressure_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("vpd_kpa", saturation * (1 - F.col("humidity") / 100))
 
 
+def fill_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular hourly series of usable readings for charts and models, with hours without readings bridged."""
+    flagged = flag_anomalies(calibrate(drop_missing(drop_duplicates(read_readings(spark, data_dir)))))
+    return hourly_series(flagged.where(~F.col("anomalous_reading")), "calibrated_value")
+
+
 def outage_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sensor outage: what the farm's other sensors measured meanwhile, by reading type."""
     registry = read_table(spark, data_dir, "sensor_registry")
@@ -115,3 +122,21 @@ SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(farm_id) = 0 THEN 'farm
 FROM (SELECT * REPLACE (CAST("timestamp" AS DATE) AS date) FROM ({PROCESSED_READINGS_SQL})) p LEFT JOIN sensor_registry r ON r.sensor_id = p.sensor_id
 GROUP BY reading_type, CUBE (farm_id, p.sensor_id, p.date)
 """
+
+HOURLY_SERIES_SQL = f"""
+WITH u AS ({DAILY_AVERAGE_SQL}),
+h AS (SELECT sensor_id, reading_type, date_trunc('hour', "timestamp") AS hour, avg(calibrated_value) AS v, count(*) AS n
+  FROM u WHERE NOT coalesce(CASE reading_type WHEN 'temperature' THEN calibrated_value NOT BETWEEN -40 AND 85
+    WHEN 'humidity' THEN calibrated_value NOT BETWEEN 0 AND 100 WHEN 'soil_moisture' THEN calibrated_value NOT BETWEEN 0 AND 100
+    WHEN 'light' THEN calibrated_value NOT BETWEEN 0 AND 200000 END, false) GROUP BY ALL),
+span AS (SELECT sensor_id, reading_type, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h GROUP BY 1, 2),
+b AS (SELECT s.*, e.hour AS h0, e.v AS v0, e.n AS n0 FROM span s ASOF JOIN h e
+  ON s.sensor_id = e.sensor_id AND s.reading_type = e.reading_type AND s.hour >= e.hour),
+a AS (SELECT b.*, l.hour AS h1, l.v AS v1 FROM b ASOF JOIN h l
+  ON b.sensor_id = l.sensor_id AND b.reading_type = l.reading_type AND b.hour <= l.hour)
+SELECT sensor_id, reading_type, hour,
+  CASE WHEN h0 = hour THEN v0 ELSE v0 + (v1 - v0) * epoch(hour - h0) / epoch(h1 - h0) END AS hourly_value,
+  CASE WHEN h0 = hour THEN n0 ELSE 0 END AS n_readings,
+  CASE WHEN h0 = hour THEN 0 ELSE epoch(h1 - h0) / 3600 - 1 END AS gap_hours
+FROM a
+"""
