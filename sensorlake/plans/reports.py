@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import farms
+from sensorlake.operators import farms, service
 from sensorlake.operators.calibration import calibrate, flag_anomalies
 from sensorlake.operators.clean import drop_duplicates, drop_missing
 from sensorlake.operators.hourly import hourly_series
@@ -14,6 +14,7 @@ from sensorlake.operators.summaries import subtotals, summarize_days, trailing_p
 from sensorlake.plans.enrichment import DAILY_AVERAGE_SQL
 from sensorlake.plans.farms import SENSOR_OUTAGES_SQL, sensor_outages
 from sensorlake.plans.ingestion import CONFORMED_LINES_SQL
+from sensorlake.plans.monitoring import per_type_calibration_drift
 from sensorlake.plans.transform import PROCESSED_READINGS_SQL, transform_readings
 from sensorlake.schema import READING_COLUMNS, READING_TYPE, SENSOR_ID, TIMESTAMP
 from sensorlake.session import materialize
@@ -51,6 +52,15 @@ def fill_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_series(flagged.where(~F.col("anomalous_reading")), "calibrated_value")
 
 
+def sensors_to_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installed sensors that need a technician: silent, nearly out of battery, or drifting."""
+    lines = conform_lines(read_table(spark, data_dir, "reading_lines")).select(*READING_COLUMNS)
+    rows = materialize(drop_duplicates(read_readings(spark, data_dir).unionByName(lines)), "readings-of-both-forms")
+    return service.sensors_to_service(
+        rows, read_table(spark, data_dir, "sensor_registry"), per_type_calibration_drift(spark, data_dir)
+    )
+
+
 def outage_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sensor outage: what the farm's other sensors measured meanwhile, by reading type."""
     registry = read_table(spark, data_dir, "sensor_registry")
@@ -140,3 +150,32 @@ SELECT sensor_id, reading_type, hour,
   CASE WHEN h0 = hour THEN 0 ELSE epoch(h1 - h0) / 3600 - 1 END AS gap_hours
 FROM a
 """
+
+SENSORS_TO_SERVICE_SQL = f"""
+WITH u AS (SELECT trim(sensor_id, ' ') AS sensor_id, t, battery_level FROM (
+  SELECT sensor_id, "timestamp" AS t, reading_type, value, battery_level FROM readings
+  UNION SELECT sensor_id, "timestamp", reading_type, value, battery_level FROM ({CONFORMED_LINES_SQL})) WHERE t IS NOT NULL),
+n AS (SELECT max(t) AS now FROM u),
+seen AS (SELECT sensor_id, max(t) AS last_seen FROM u GROUP BY 1),
+fit AS (SELECT sensor_id, regr_slope(battery_level, x) AS b, regr_intercept(battery_level, x) AS a
+  FROM (SELECT *, epoch(t - now) / 86400 AS x FROM u, n WHERE battery_level BETWEEN 0 AND 100)
+  GROUP BY 1 HAVING count(DISTINCT x) > 1),
+battery AS (SELECT sensor_id, -a / b AS days FROM fit WHERE b <= -0.001),
+typed AS (SELECT *, avg(value) OVER (PARTITION BY reading_type) AS mu, stddev_samp(value) OVER (PARTITION BY reading_type) AS sd
+  FROM ({DAILY_AVERAGE_SQL})),
+daily AS (SELECT sensor_id, reading_type, date, avg(calibrated_value) AS m FROM typed
+  WHERE sd IS NULL OR sd = 0 OR abs(value - mu) / sd <= 3 GROUP BY ALL),
+week AS (SELECT *, avg(m) OVER w AS mean, stddev_samp(m) OVER w AS spread, count(*) OVER w AS days FROM daily
+  WINDOW w AS (PARTITION BY sensor_id, reading_type ORDER BY date
+    RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)),
+last_day AS (SELECT sensor_id, bool_or(days >= 2 AND abs(m - mean) > greatest(0.000001, 3 * spread)) AS drifting
+  FROM (SELECT *, max(date) OVER (PARTITION BY sensor_id) AS latest FROM week) WHERE date = latest GROUP BY 1)
+SELECT * FROM (
+  SELECT s.sensor_id, s.farm_id, last_seen, last_seen IS NULL OR last_seen < now - INTERVAL 48 HOUR AS silent,
+    days AS battery_days_left, coalesce(days < 30, false) AS battery_low, coalesce(drifting, false) AS drifting
+  FROM sensor_registry s CROSS JOIN n LEFT JOIN seen USING (sensor_id) LEFT JOIN battery USING (sensor_id)
+    LEFT JOIN last_day USING (sensor_id)
+  WHERE installed_at AT TIME ZONE 'UTC' <= now - INTERVAL 48 HOUR
+    AND (retired_at IS NULL OR retired_at AT TIME ZONE 'UTC' > now))
+WHERE silent OR battery_low OR drifting
+"""
