@@ -105,3 +105,16 @@ def test_damaged_absent_and_oddly_named_files(spark, tmp_out):
     assert {r.file_name for r in first.skipped.collect()} == {"half.parquet", "lost.parquet"}
     assert deliveries.ingest_files(spark, land, names, raw, log).rows.count() == 0
     assert deliveries.read_raw_table(spark, raw, log).count() == 6
+
+
+def test_named_files_are_found_through_their_folders(spark, tmp_out):
+    for n, folder in enumerate(("a", "a/older"), 1):
+        for day in range(3):
+            _file(tmp_out, f"{folder}/day {day}+.parquet", n=n)
+    names = ["a/day 0+.parquet", "a/day 2+.parquet", "a/older/day 1+.parquet", "a/absent.parquet", "c/absent.parquet"]
+    found = deliveries.read_delivery_files(spark, tmp_out, names)
+    assert sorted(r.file_name for r in found.collect()) == [names[0], names[1], names[2], names[2]]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "(1 paths)" in scan.toString()  # one folder is listed
+    found._jdf.queryExecution().executedPlan().execute().count()
+    assert scan.metrics().apply("numFiles").value() == 3  # files that are not named stay closed
