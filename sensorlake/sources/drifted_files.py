@@ -29,8 +29,8 @@ def _declared(column: str) -> Column:
 
 
 def _batches(names: DataFrame) -> Iterator[list[str]]:
-    """The values of the only column, so many at a time as one read takes."""
-    values = (r[0] for r in names.toLocalIterator())
+    """The values of the only column, so many at a time as one read takes, in order, so that few folders are in a batch."""
+    values = (r[0] for r in names.orderBy(names.columns[0]).toLocalIterator())
     while batch := list(islice(values, BATCH_FILES)):
         yield batch
 
